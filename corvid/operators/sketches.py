@@ -37,21 +37,21 @@ def rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).select("movie_id", "rated", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep a Misra-Gries summary within ``counters`` entries."""
-    if len(counts) <= counters:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - counters - 1)[len(counts) - counters - 1]
-    kept = counts - cut
-    return kept[kept > 0]
+def _summarize(counters: int):
+    """Per-task Misra-Gries folding; self-contained so Python workers need only pandas."""
 
+    def reduce(counts: pd.Series) -> pd.Series:
+        if len(counts) <= counters:
+            return counts
+        cut = np.partition(counts.to_numpy(), len(counts) - counters - 1)[len(counts) - counters - 1]
+        kept = counts - cut
+        return kept[kept > 0]
 
-def _summarize(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
             seen = batch["movie_id"].value_counts()
-            summary = _reduce(summary.add(seen, fill_value=0).astype("int64"), counters)
+            summary = reduce(summary.add(seen, fill_value=0).astype("int64"))
         yield pd.DataFrame({"movie_id": summary.index.astype("int64"), "count": summary.to_numpy(dtype="int64")})
 
     return run

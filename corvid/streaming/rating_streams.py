@@ -48,8 +48,8 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _same_row(left: str, right: str):
-    """Null-safe equality of all rating columns (and the date partition) of two aliases."""
-    cond = F.col(f"{left}.rated_date") == F.col(f"{right}.rated_date")
+    """Null-safe equality of all rating columns (and the month partition) of two aliases."""
+    cond = F.col(f"{left}.rated_month") == F.col(f"{right}.rated_month")
     for c in RATING_COLUMNS:
         cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
@@ -58,26 +58,27 @@ def _same_row(left: str, right: str):
 def ingest_batch(table: str):
     """foreachBatch function appending a batch's new distinct rows to a table.
 
-    The table is partitioned by rating date; a batch is compared only with the stored
-    partitions of the dates it contains, so each batch reads a bounded slice of the table.
+    The table is partitioned by rating month; a batch is compared only with the stored
+    partitions of the months it contains, so each batch reads a bounded slice of the table,
+    and each batch writes about one file per month it touches (AQE splits a crowded month).
     A replayed batch finds its own rows already stored and appends nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*RATING_COLUMNS).dropDuplicates().withColumn("rated_date", F.to_date("rated_at"))
-        dates = [r[0] for r in rows.select("rated_date").distinct().collect()]
-        if not dates:
+        rows = batch.select(*RATING_COLUMNS).dropDuplicates().withColumn("rated_month", F.date_format("rated_at", "yyyy-MM"))
+        months = [r[0] for r in rows.select("rated_month").distinct().collect()]
+        if not months:
             return
         try:
-            stored = spark.read.parquet(table).filter(F.col("rated_date").isin(dates))
+            stored = spark.read.parquet(table).filter(F.col("rated_month").isin(months))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
             stored = None
         if stored is not None:
             rows = rows.alias("n").join(stored.alias("s"), _same_row("n", "s"), "left_anti")
-        rows.write.mode("append").partitionBy("rated_date").parquet(table)
+        rows.hint("rebalance", "rated_month").write.mode("append").partitionBy("rated_month").parquet(table)
 
     return write
 
