@@ -30,6 +30,11 @@ def tag_filter(movies: DataFrame, terms: str) -> DataFrame:
     return list_catalog(movies).filter(contains_any(F.col("genres"), terms))
 
 
+def rated_items(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Catalogue rows joined to their rating rows (inner: unrated rows and orphan ratings drop)."""
+    return list_catalog(movies).join(ratings.select("movie_id", "user_id", "rating"), "movie_id")
+
+
 def _ratings_per_movie(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rating_rows"),

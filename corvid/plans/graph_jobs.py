@@ -15,6 +15,8 @@ from corvid.sources.graph_lines import (
     parse_adjacency,
     parse_node_names,
 )
+from corvid.session import work_path
+from corvid.sinks.files import write_parquet
 from corvid.sources.tables import read_table
 
 START = 84
@@ -42,6 +44,8 @@ def hero_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid adjacency lines; the rejected ones are written aside with their line number."""
+    write_parquet(adjacency_rejects(read_table(spark, data_dir, "hero_links")), work_path(spark, "adjacency-rejects"))
     return _adjacency(spark, data_dir)
 
 

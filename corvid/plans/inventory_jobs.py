@@ -150,7 +150,8 @@ def gpu_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def rack_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     applied = apply_requests(
-        _racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(requests), parse_gpu_requests(_none(requests))
+        _racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(requests), parse_gpu_requests(_none(requests)),
+        materialize=True,
     )
     write_parquet(applied.outcomes.filter(F.col("error").isNotNull()), work_path(spark, "rack-rejects"))
     return _write(applied.racks, "racks")
@@ -159,7 +160,8 @@ def rack_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def gpu_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     applied = apply_requests(
-        _racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(_none(requests)), parse_gpu_requests(requests)
+        _racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(_none(requests)), parse_gpu_requests(requests),
+        materialize=True,
     )
     outcome = _write(applied.outcomes, "gpu-outcomes")
     write_parquet(applied.gpus, work_path(spark, "gpus"))

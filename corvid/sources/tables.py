@@ -36,3 +36,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def query_views(spark: SparkSession, sql: str, args: dict | None = None, **views: DataFrame) -> DataFrame:
+    """Register DataFrames as temporary views under the given names and run SQL over them.
+
+    Values are passed as named parameters (``:name`` in the text), never spliced in.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})

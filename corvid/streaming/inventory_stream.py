@@ -118,11 +118,13 @@ class InventoryStore:
             late = previous_max is not None and lowest < previous_max
             if late:
                 log = seen.unionByName(fresh)
-                applied = apply_requests(self.racks0, self.gpus0, parse_rack_requests(log), parse_gpu_requests(log))
+                applied = apply_requests(self.racks0, self.gpus0, parse_rack_requests(log), parse_gpu_requests(log),
+                                         materialize=True)
                 full_from = batch_id
             else:
                 applied = apply_requests(
-                    self.racks(commit), self.gpus(commit), parse_rack_requests(fresh), parse_gpu_requests(fresh)
+                    self.racks(commit), self.gpus(commit), parse_rack_requests(fresh), parse_gpu_requests(fresh),
+                    materialize=True,
                 )
                 full_from = commit.full_from if commit is not None else 0
             applied.racks.write.mode("overwrite").parquet(self._path("racks", batch_id))

@@ -170,3 +170,16 @@ def test_parse_rules(spark):
     g = {r["seq"]: r for r in parse_gpu_requests(reqs).collect()}
     assert (g[4]["rackId"], g[4]["gpu_id"], g[4]["installedAt"]) == ("rack-5 ", "", "2018-01-03T20:46:37.212Z")
     assert g[5]["error"] == "invalid_json" and g[6]["produced"] == 100.0
+
+
+def test_legacy_and_table_time_helpers(spark):
+    from corvid.functions.timetext import format_time_columns, parse_time_columns
+
+    df = spark.createDataFrame([(T, 1515012397005)], "a long, b long")
+    legacy = format_time_columns(df, ["a", "b"], legacy=True).first()
+    assert (legacy["a"], legacy["b"]) == ("2018-01-03T20:46:37.212Z", "2018-01-03T20:46:37.05Z")
+    back = parse_time_columns(format_time_columns(df, ["a", "b"], legacy=True), ["a", "b"], legacy=True).first()
+    assert (back["a"], back["b"], back["time_error"]) == (T, 1515012397005, None)
+    texts = spark.createDataFrame([("2018-01-03T20:46:37.212Z", "nope")], "a string, b string")
+    row = parse_time_columns(texts, ["a", "b"]).first()
+    assert (row["a"], row["b"], row["time_error"]) == (T, None, "bad_time:b")
