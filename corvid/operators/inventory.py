@@ -9,7 +9,7 @@ all-null entry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.timetext import format_time_ms
@@ -153,9 +153,13 @@ def reconcile(racks: DataFrame, gpus: DataFrame, tolerance: float = 1e-4) -> Dat
 
 
 def _first_per_key(batch: DataFrame, key: str) -> DataFrame:
-    """Mark rows whose key already appeared at a smaller seq in the batch."""
-    w = Window.partitionBy(key).orderBy("seq")
-    return batch.withColumn("_dup", F.row_number().over(w) > 1)
+    """Mark rows whose key already appeared at a smaller seq in the batch.
+
+    The first seq of each key is a partial (map-side) minimum, so a key repeated very
+    often costs no more than any other key.
+    """
+    first = batch.groupBy(key).agg(F.min("seq").alias("_first_seq"))
+    return batch.join(first, key).withColumn("_dup", F.col("seq") > F.col("_first_seq")).drop("_first_seq")
 
 
 def append_rows(table: DataFrame, batch: DataFrame, columns: list[str], not_null: list[str]) -> tuple[DataFrame, DataFrame]:

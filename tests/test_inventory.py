@@ -183,3 +183,30 @@ def test_legacy_and_table_time_helpers(spark):
     texts = spark.createDataFrame([("2018-01-03T20:46:37.212Z", "nope")], "a string, b string")
     row = parse_time_columns(texts, ["a", "b"]).first()
     assert (row["a"], row["b"], row["time_error"]) == (T, None, "bad_time:b")
+
+
+def test_sliced_prefix_equals_plain_window(spark):
+    from pyspark.sql import Window
+
+    from corvid.operators.prefix import prefix_by_key
+
+    data = [("a" if i % 4 else "b", i, i % 3 == 0, (i * 7) % 11 if i % 5 else None) for i in range(1, 60)]
+    df = spark.createDataFrame(data, "k string, seq long, flag boolean, v long")
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.select("k", "seq", F.coalesce(F.sum(F.col("flag").cast("int")).over(w), F.lit(0)).alias("n"),
+                      F.last("v", ignorenulls=True).over(w).alias("last"))
+    for size in (1, 4, 7, 1000):
+        sliced = prefix_by_key(df, "k", "seq", sums={"n": F.col("flag").cast("int")}, lasts={"last": F.col("v")},
+                               chunk_size=size).select("k", "seq", "n", "last")
+        assert sorted(rows(sliced)) == sorted(rows(plain))
+
+
+def test_small_slices_keep_the_log_result(spark, sf001):
+    from corvid.sources.requests import parse_gpu_requests, parse_rack_requests
+
+    reqs = J._requests(spark, sf001)
+    args = (J._racks(spark, sf001), J._gpus(spark, sf001), parse_rack_requests(reqs), parse_gpu_requests(reqs))
+    a = apply_requests(*args)
+    b = apply_requests(*args, chunk_size=5)
+    assert same_bag(rows(a.outcomes), rows(b.outcomes))
+    assert same_bag(rows(a.racks, 3), rows(b.racks, 3))
