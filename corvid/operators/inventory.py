@@ -131,6 +131,15 @@ def setup_document_lines(docs: DataFrame) -> DataFrame:
     return ends.unionByName(body).orderBy("_part", "_key")
 
 
+def daily_installs(racks: DataFrame, gpus: DataFrame) -> DataFrame:
+    """Per rack and UTC install day: GPUs installed and their production (known racks only)."""
+    day = F.date_from_unix_date(F.floor(F.col("installedAt") / F.lit(86_400_000)).cast("int"))
+    known = gpus.join(racks.select(F.col("id").alias("rackId")), "rackId", "left_semi")
+    return known.groupBy("rackId", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("gpus"), F.sum("produced").cast("float").alias("produced")
+    )
+
+
 # ---------------------------------------------------------------- checks
 
 

@@ -99,6 +99,17 @@ def inventory_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def rack_daily_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.daily_installs(_racks(spark, data_dir), _gpus(spark, data_dir))
+
+
+RACK_DAILY_INSTALLS_SQL = """
+SELECT g.rackId, CAST(to_timestamp(g.installedAt / 1000) AS DATE) AS day, count(*) AS gpus,
+       CAST(sum(g.produced) AS FLOAT) AS produced
+FROM gpus g WHERE g.rackId IN (SELECT id FROM racks) GROUP BY 1, 2
+"""
+
+
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.reconcile(_racks(spark, data_dir), _gpus(spark, data_dir))
 

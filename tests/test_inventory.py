@@ -146,7 +146,8 @@ def test_append_update_refresh(spark):
 
 
 @pytest.mark.parametrize("name", ["RACK_TOTALS", "ORPHAN_GPUS", "RACK_BY_ID", "GPUS_BY_RACK", "REDELIVERED_REQUESTS",
-                                  "DELETE_RACKS", "DELETE_GPUS", "DELETE_GPUS_BY_RACK", "INVENTORY_RECONCILIATION"])
+                                  "DELETE_RACKS", "DELETE_GPUS", "DELETE_GPUS_BY_RACK", "INVENTORY_RECONCILIATION",
+                                  "RACK_DAILY_INSTALLS"])
 def test_inventory_jobs_match_sql(spark, sf01, name):
     job = getattr(J, name.lower())
     assert same_bag(rows(job(spark, sf01), 3), norm_rows(duck(sf01, getattr(J, name + "_SQL")), 3))

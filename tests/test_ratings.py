@@ -121,3 +121,7 @@ def test_title_file_and_views(spark, scratch):
     assert [r[0] for r in out] == ["B"]
     ratings = spark.createDataFrame([(9, 1, 4.0), (9, 7, 1.0)], "user_id long, movie_id long, rating double")
     assert R.rated_items(movies, ratings).count() == 1
+
+
+def test_catalog_listing_matches_sql(spark, sf01):
+    assert same_bag(rows(J.catalog_listing(spark, sf01)), norm_rows(duck(sf01, J.CATALOG_LISTING_SQL)))
