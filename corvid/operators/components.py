@@ -56,12 +56,13 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
-
-
 def _is_star_forest(pairs: DataFrame) -> bool:
-    """Every leaf has one centre and no centre is a leaf."""
+    """Every leaf has one centre and no centre is a leaf.
+
+    Every round keeps the connectivity of the input, and pairs are stored as (u < v);
+    so once the pairs form disjoint stars, each star is one whole component and its
+    centre is the component's smallest node.  This is the termination test.
+    """
     one_centre = pairs.groupBy("v").count().filter(F.col("count") > 1).isEmpty()
     return one_centre and pairs.select("u").intersect(pairs.select(F.col("v").alias("u"))).isEmpty()
 
@@ -73,12 +74,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     """
     pairs = cut_lineage(_canonical(edges))
     for _ in range(max_rounds):
-        large = cut_lineage(_large_star(pairs))
-        small = cut_lineage(_small_star(large))
-        if _same(small, pairs) and _is_star_forest(small):
-            pairs = small
+        if _is_star_forest(pairs):
             break
-        pairs = small
+        pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs))))
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.

@@ -43,3 +43,9 @@ def sf01(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="corvid-test-")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request, data_root) -> str:
+    """The regular tables and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

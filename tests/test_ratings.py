@@ -6,17 +6,17 @@ from corvid.plans import ratings_jobs as J
 from tests.helpers import duck, norm_rows, rows, same_bag
 
 
-def test_rating_counts_matches_sql(spark, sf01):
-    got = rows(J.rating_counts(spark, sf01))
-    want = norm_rows(duck(sf01, J.RATING_COUNTS_SQL))
+def test_rating_counts_matches_sql(spark, table_dir):
+    got = rows(J.rating_counts(spark, table_dir))
+    want = norm_rows(duck(table_dir, J.RATING_COUNTS_SQL))
     assert got and same_bag(got, want)
     counts = [r[0] for r in got]
     assert counts == sorted(counts, reverse=True)
 
 
-def test_genre_totals_and_tags_match_sql(spark, sf01):
-    assert same_bag(rows(J.genre_rating_totals(spark, sf01)), norm_rows(duck(sf01, J.GENRE_RATING_TOTALS_SQL)))
-    assert same_bag(rows(J.tag_filter(spark, sf01)), norm_rows(duck(sf01, J.TAG_FILTER_SQL)))
+def test_genre_totals_and_tags_match_sql(spark, table_dir):
+    assert same_bag(rows(J.genre_rating_totals(spark, table_dir)), norm_rows(duck(table_dir, J.GENRE_RATING_TOTALS_SQL)))
+    assert same_bag(rows(J.tag_filter(spark, table_dir)), norm_rows(duck(table_dir, J.TAG_FILTER_SQL)))
 
 
 def test_catalog_count_equals_listing(spark, sf01):
@@ -45,12 +45,12 @@ def test_tag_filter_cases(spark):
     assert ids("Romance,") == [3]
 
 
-def test_title_dictionary_last_non_empty_wins(spark, sf01):
-    got = dict(J.title_dictionary(spark, sf01).collect())
+def test_title_dictionary_last_non_empty_wins(spark, table_dir):
+    got = dict(J.title_dictionary(spark, table_dir).collect())
     import duckdb, os
     con = duckdb.connect()
     recs = con.execute(
-        f"SELECT movie_id, title FROM read_parquet('{os.path.join(sf01, 'movies.parquet')}', file_row_number=true) "
+        f"SELECT movie_id, title FROM read_parquet('{os.path.join(table_dir, 'movies.parquet')}', file_row_number=true) "
         "WHERE title IS NOT NULL AND title <> '' ORDER BY file_row_number"
     ).fetchall()
     want = {}
@@ -59,14 +59,14 @@ def test_title_dictionary_last_non_empty_wins(spark, sf01):
     assert got == want
 
 
-def test_popular_and_profile_counts(spark, sf01):
-    pop = {r["movie_id"]: r["count_ratings"] for r in J.popular_movies(spark, sf01).collect()}
-    want = dict(duck(sf01, "SELECT movie_id, count(*) FROM ratings GROUP BY movie_id"))
+def test_popular_and_profile_counts(spark, table_dir):
+    pop = {r["movie_id"]: r["count_ratings"] for r in J.popular_movies(spark, table_dir).collect()}
+    want = dict(duck(table_dir, "SELECT movie_id, count(*) FROM ratings GROUP BY movie_id"))
     assert pop == want
-    prof = {r["movie_id"]: r for r in J.movie_profile(spark, sf01).collect()}
+    prof = {r["movie_id"]: r for r in J.movie_profile(spark, table_dir).collect()}
     sql = ("SELECT movie_id, count(*), count(DISTINCT user_id), count(rating), sum(rating), avg(rating) "
            "FROM ratings GROUP BY movie_id")
-    for mid, n, raters, rated, total, mean in duck(sf01, sql):
+    for mid, n, raters, rated, total, mean in duck(table_dir, sql):
         p = prof[mid]
         assert (p["rating_rows"], p["raters"], p["rated"]) == (n, raters, rated)
         assert (p["total"] is None) == (total is None)
@@ -86,9 +86,9 @@ def test_genre_summary_small(spark):
     assert got == {"X": (2, 3, 3.0), "Z": (1, 2, 4.0)}
 
 
-def test_ratings_dedup_and_upsert_match_sql(spark, sf01):
-    assert same_bag(rows(J.ratings_dedup(spark, sf01)), norm_rows(duck(sf01, J.RATINGS_DEDUP_SQL)))
-    assert same_bag(rows(J.ratings_upsert(spark, sf01)), norm_rows(duck(sf01, J.RATINGS_UPSERT_SQL)))
+def test_ratings_dedup_and_upsert_match_sql(spark, table_dir):
+    assert same_bag(rows(J.ratings_dedup(spark, table_dir)), norm_rows(duck(table_dir, J.RATINGS_DEDUP_SQL)))
+    assert same_bag(rows(J.ratings_upsert(spark, table_dir)), norm_rows(duck(table_dir, J.RATINGS_UPSERT_SQL)))
 
 
 def test_merge_latest_any_split(spark):
