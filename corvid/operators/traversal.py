@@ -62,10 +62,15 @@ def breadth_first(edges: DataFrame, start: int, max_depth: int = 10, target: int
         visited = layers[0] if len(layers) == 1 else layers[0].unionByName(_union(layers[1:]))
         new = reached.join(visited, "node_id", "left_anti").withColumn("distance", F.lit(depth).cast("int"))
         new = cut_lineage(new)
-        hits = 0
-        if into_target is not None:
-            hits = frontier.join(into_target, frontier.node_id == into_target.src).count()
-        size = new.count()
+        if target is not None and target != start:
+            # The target is unvisited until found, so an edge reaches it exactly when
+            # it is among the newly reached nodes: one job gives both figures.
+            size, hits = new.agg(F.count(F.lit(1)), F.count_if(F.col("node_id") == target)).first()
+        else:
+            size = new.count()
+            hits = 0
+            if into_target is not None:
+                hits = frontier.join(into_target, frontier.node_id == into_target.src).count()
         if size:
             layers.append(new)
         if hits:
