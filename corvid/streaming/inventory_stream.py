@@ -9,7 +9,8 @@ left by the committed batches.  State lives in a folder on shared storage:
     outcomes/batch_id=N  one outcome row per request of batch N (all requests on a rebuild)
     commits/batch_id=N   written last; a batch without it is ignored and redone
 
-* Redeliveries: a request whose seq was applied before is dropped, in or across batches.
+* Redeliveries: a request whose seq was applied before is dropped, in or across batches;
+  the stored log is only consulted for the seq range where a repeat can occur.
 * Late requests: if a batch holds a seq below one already applied, the whole stored log
   is re-applied from the starting tables (a "full" batch), so the tables always equal
   applying every request seen so far in seq order.  No watermark: nothing is dropped.
@@ -104,8 +105,13 @@ class InventoryStore:
             return
         requests = distinct_requests(batch.select(*REQUESTS.fieldNames()))
         seen = self.log(commit)
-        if seen is not None:
-            requests = requests.join(seen.select("seq"), "seq", "left_anti")
+        if seen is not None and commit.max_seq is not None:
+            # Only seqs up to the highest applied one can be redeliveries, and only log
+            # rows from the batch's lowest seq on can match: a range the scan can skip to.
+            lowest_new = requests.agg(F.min("seq")).first()[0]
+            if lowest_new is not None and lowest_new <= commit.max_seq:
+                recent = seen.filter(F.col("seq") >= lowest_new).select("seq")
+                requests = requests.join(recent, "seq", "left_anti")
         requests.write.mode("overwrite").parquet(self._path("log", batch_id))
         fresh = self.spark.read.parquet(self._path("log", batch_id))
         lowest, highest = fresh.agg(F.min("seq"), F.max("seq")).first()
