@@ -3,7 +3,7 @@
 The edge table is hash-partitioned by source and checkpointed once; each round joins only
 the current frontier to it, removes nodes already visited and checkpoints the new
 frontier, so lineage stays one round deep and a lost executor costs one round's work.
-The driver sees two counts per round.  Per-round reports are computed afterwards from the
+Spark's driver receives only a count or two per round.  Per-round reports are computed afterwards from the
 distances by plain aggregations.
 """
 

@@ -15,8 +15,6 @@ from corvid.operators.apply_requests import apply_requests
 from corvid.session import work_path
 from corvid.sinks.files import write_parquet, write_text_lines
 from corvid.sources.requests import (
-    SETUP,
-    distinct_requests,
     parse_gpu_requests,
     parse_rack_requests,
     raw_gpu_fields,
