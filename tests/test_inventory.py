@@ -1,5 +1,7 @@
 import os
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +213,45 @@ def test_small_slices_keep_the_log_result(spark, sf001):
     b = apply_requests(*args, chunk_size=5)
     assert same_bag(rows(a.outcomes), rows(b.outcomes))
     assert same_bag(rows(a.racks, 3), rows(b.racks, 3))
+
+
+def test_crafted_log_equals_one_at_a_time(spark):
+    # Made-up inventory and requests exercising re-registration, adoption of orphan GPUs,
+    # numbering after gaps and foreign ids, and requests before their rack exists.
+    h = 3_600_000
+    t0 = 1_700_000_000_000
+    racks = {"r1": [np.float32(5.0), t0], "r2": [np.float32(1.0), t0]}
+    gpus = [["r1-gpu-0", "r1", np.float32(1.0), t0], ["r1-gpu-7", "r1", np.float32(2.0), t0],
+            ["gpu-x", "r1", np.float32(0.5), t0], ["r9-gpu-3", "r9", np.float32(4.0), t0]]
+    fmt = lambda ms: __import__("datetime").datetime.fromtimestamp(ms / 1000, __import__("datetime").timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+    reqs = [
+        (1, t0 + h, "/api/racks", f'{{"rackId": "r9", "installedAt": "{fmt(t0 + h)}"}}'),
+        (2, t0 + 2 * h, "/api/setup", '{"id": "r9", "produced": 3.5}'),
+        (3, t0 + 3 * h, "/api/racks", f'{{"rackId": "r9", "installedAt": "{fmt(t0 + 2 * h)}"}}'),
+        (4, t0 + 4 * h, "/api/racks", f'{{"rackId": "r9", "installedAt": "{fmt(t0 + 5 * h + 1)}"}}'),
+        (5, t0 + 5 * h, "/api/racks", f'{{"rackId": "r1", "produced": 0.25, "installedAt": "{fmt(t0)}"}}'),
+        (6, t0 + 6 * h, "/api/setup", '{"id": "r1", "produced": 99}'),
+        (7, t0 + 7 * h, "/api/racks", f'{{"rackId": "r1", "installedAt": "{fmt(t0 + 6 * h - 1)}"}}'),
+        (8, t0 + 8 * h, "/api/racks", f'{{"rackId": "r1", "installedAt": "{fmt(t0 + 9 * h)}"}}'),
+        (9, t0 + 9 * h, "/api/setup", '{"id": "r3"}'),
+        (10, t0 + 10 * h, "/api/setup", '{"id": "r3", "produced": 1}'),
+        (11, t0 + 11 * h, "/api/racks", '{"rackId": "r3"}'),
+        (12, t0 + 12 * h, "/api/racks", '{"rackId": "r2 ", "installedAt": "2030-01-01T00:00:00.000Z"}'),
+        (13, t0 + 13 * h, "/api/setup", '{"id": "r4", "produced": 2}'),
+        (14, t0 + 14 * h, "/api/racks", f'{{"rackId": "r2", "installedAt": "{fmt(t0)}"}}'),
+    ]
+    want_racks, want_gpus, want_out = apply_sequentially(racks, gpus, reqs)
+    racks_df = spark.createDataFrame([(k, float(v[0]), v[1]) for k, v in racks.items()], RACK_SCHEMA)
+    gpus_df = spark.createDataFrame([(g[0], g[1], float(g[2]), g[3]) for g in gpus], GPU_SCHEMA)
+    log = _requests(spark, reqs)
+    for size in (1_000_000, 2):
+        applied = apply_requests(racks_df, gpus_df, parse_rack_requests(log), parse_gpu_requests(log), chunk_size=size)
+        assert {r["seq"]: (r["error"], r["rack_id"], r["gpu_id"]) for r in applied.outcomes.collect()} == want_out
+        got = {r["id"]: (r["produced"], r["currentHour"]) for r in applied.racks.collect()}
+        assert set(got) == set(want_racks)
+        for k, (p, hour) in want_racks.items():
+            assert got[k][1] == hour and abs(got[k][0] - float(p)) < 1e-4, k
+        assert sorted(r["id"] for r in applied.gpus.collect()) == sorted(g[0] for g in want_gpus)
+    assert want_out[1][0] == "unknown_rack" and want_out[3][2] == "r9-gpu-4" and want_out[4][2] == "r9-gpu-5"
+    assert want_out[5][2] == "r1-gpu-8" and want_out[7][0] == "before_rack_time" and want_out[8][2] == "r1-gpu-9"
+    assert want_out[12][0] == "unknown_rack" and want_out[14][2] == "r2-gpu-0"

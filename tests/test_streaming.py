@@ -107,3 +107,31 @@ def test_rating_stream_jobs(spark, sf001):
     assert same_bag(rows(SJ.rating_counts_stream(spark, sf001)),
                     rows(base.groupBy("movie_id").agg(F.count(F.lit(1)))))
     assert SJ.ratings_ingest_stream(spark, sf001).count() == base.dropDuplicates().count()
+
+
+def test_inventory_stream_batch_redone_after_crash(spark, sf001, scratch):
+    reqs = read_table(spark, sf001, "inventory_requests")
+
+    class Crashing(InventoryStore):
+        """Stops after the data of a batch is written, before its commit record."""
+
+        def _path(self, kind, batch_id=None):
+            if kind == "commits" and batch_id == 1:
+                raise RuntimeError("stopped before commit")
+            return super()._path(kind, batch_id)
+
+    root = os.path.join(scratch, "state")
+    racks, gpus = read_table(spark, sf001, "racks"), read_table(spark, sf001, "gpus")
+    crashing = Crashing(spark, root, racks, gpus)
+    crashing.apply_batch(reqs.filter("seq < 150"), 0)
+    try:
+        crashing.apply_batch(reqs.filter("seq >= 150"), 1)
+    except RuntimeError:
+        pass
+    store = InventoryStore(spark, root, racks, gpus)
+    assert store.last_commit().batch_id == 0
+    store.apply_batch(reqs.filter("seq >= 150"), 1)
+    store.apply_batch(reqs.filter("seq >= 150"), 1)
+    batch = IJ.apply_log(spark, sf001)
+    assert same_bag(rows(store.outcomes()), rows(batch.outcomes.select("seq", "endpoint", "error", "rack_id", "gpu_id")))
+    assert same_bag(rows(store.racks(), 3), rows(batch.racks, 3))
