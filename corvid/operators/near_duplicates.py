@@ -6,8 +6,9 @@ aggregate, computed partially on the map side, so a blockbuster's audience is ne
 gathered in one place.  Signatures are cut into ``bands`` bands; movies whose band values
 all agree fall in one bucket.  Instead of pairing every two members of a bucket, each
 member is linked to the bucket's smallest movie id, so the candidate count stays linear
-in the number of movies.  Each candidate pair is scored by the share of equal signature
-positions, an unbiased estimate of the Jaccard similarity of the two audiences.
+in the number of movies.  Each candidate pair gets the share of equal signature positions
+(an unbiased estimate of the Jaccard similarity of the two audiences) and is then
+verified exactly by joining the two audiences, so reported similarities are exact.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ def minhash_signatures(ratings: DataFrame, num_hashes: int = NUM_HASHES) -> Data
 
 def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, bands: int = BANDS,
                           min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(movie_a, movie_b, similarity): movie_b's audience nearly equals that of movie_a,
-    the smallest movie of a shared bucket; similarity is the estimated Jaccard index."""
+    """(movie_a, movie_b, similarity, estimate): movie_b's audience nearly equals that of
+    movie_a, the smallest movie of a shared bucket.  ``similarity`` is the exact Jaccard
+    index of the two sets of raters, ``estimate`` the MinHash one."""
     rows_per_band = num_hashes // bands
     sigs = minhash_signatures(ratings, num_hashes)
     banded = sigs.select(
@@ -54,6 +56,31 @@ def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, band
         F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
     )
     scored = links.join(a, "movie_a").join(b, "movie_b").select(
-        "movie_a", "movie_b", (agree / F.lit(float(num_hashes))).alias("similarity")
+        "movie_a", "movie_b", (agree / F.lit(float(num_hashes))).alias("estimate")
+    )
+    return _verified(ratings, scored).filter(F.col("similarity") >= min_similarity)
+
+
+def _verified(ratings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact Jaccard index of the audiences of each candidate pair."""
+    audience = ratings.select("movie_id", "user_id").distinct()
+    sizes = audience.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    a_users = candidates.select("movie_a", "movie_b").join(
+        audience.withColumnRenamed("movie_id", "movie_a"), "movie_a"
+    )
+    shared = a_users.join(audience.withColumnRenamed("movie_id", "movie_b"), ["movie_b", "user_id"]).groupBy(
+        "movie_a", "movie_b"
+    ).agg(F.count(F.lit(1)).alias("shared"))
+    na = sizes.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))
+    nb = sizes.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("nb"))
+    return (
+        candidates.join(shared, ["movie_a", "movie_b"], "left")
+        .join(na, "movie_a")
+        .join(nb, "movie_b")
+        .select(
+            "movie_a",
+            "movie_b",
+            (F.coalesce("shared", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("shared", F.lit(0)))).alias("similarity"),
+            "estimate",
+        )
     )
-    return scored.filter(F.col("similarity") >= min_similarity)

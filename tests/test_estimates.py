@@ -79,18 +79,32 @@ def test_near_duplicates_find_planted_copies(spark):
     df = spark.createDataFrame(rows, "user_id long, movie_id long")
     got = {(r["movie_a"], r["movie_b"]): r["similarity"] for r in N.near_duplicate_movies(df).collect()}
     assert got[(1, 2)] == 1.0
-    assert (1, 3) in got and abs(got[(1, 3)] - 19 / 21) < 0.2
+    assert (1, 3) in got and abs(got[(1, 3)] - 19 / 21) < 1e-9
     assert not any(4 in k for k in got)
 
 
-def test_near_duplicate_scores_track_jaccard(spark, sf001):
-    ratings = read_table(spark, sf001, "ratings")
+def test_near_duplicates_exact_and_complete(spark, sf01):
+    ratings = read_table(spark, sf01, "ratings")
     sets = {}
     for u, m in ratings.select("user_id", "movie_id").collect():
         sets.setdefault(m, set()).add(u)
-    for r in J.approx_similar_movies(spark, sf001).collect():
+    got = J.approx_similar_movies(spark, sf01).collect()
+    linked = {}
+    for r in got:
         a, b = sets[r["movie_a"]], sets[r["movie_b"]]
-        assert abs(len(a & b) / len(a | b) - r["similarity"]) <= 0.3
+        assert abs(len(a & b) / len(a | b) - r["similarity"]) < 1e-9 and r["similarity"] >= 0.5
+        linked.setdefault(r["movie_a"], set()).add(r["movie_b"])
+    movies = sorted(sets)
+    by_user = {}
+    for m, us in sets.items():
+        for u in us:
+            by_user.setdefault(u, set()).add(m)
+    # Every exactly identical pair of audiences must be found (same bucket in every band).
+    for m in movies:
+        for other in set().union(*(by_user[u] for u in sets[m])):
+            if other > m and sets[other] == sets[m]:
+                group = linked.get(m, set()) | {x for x, ys in linked.items() if m in ys}
+                assert other in group or any(other in linked.get(x, set()) for x in group | {m})
 
 
 def test_recommendations_are_unseen_and_ranked(spark, sf001):
