@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_name: str = "corvid",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Session with the settings the operators assume: UTC, ANSI, AQE with skew-join splitting."""
+    """Session with the settings the operators assume: UTC, ANSI, AQE with skew-join
+    splitting, and streaming state kept in RocksDB (off the JVM heap)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -26,6 +27,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "16g")
     )
     for key, value in (extra or {}).items():
