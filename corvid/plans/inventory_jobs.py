@@ -102,7 +102,7 @@ def rack_daily_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RACK_DAILY_INSTALLS_SQL = """
-SELECT g.rackId, CAST(to_timestamp(g.installedAt / 1000) AS DATE) AS day, count(*) AS gpus,
+SELECT g.rackId, CAST(to_timestamp(g.installedAt / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS gpus,
        CAST(sum(g.produced) AS FLOAT) AS produced
 FROM gpus g WHERE g.rackId IN (SELECT id FROM racks) GROUP BY 1, 2
 """

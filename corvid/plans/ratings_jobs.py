@@ -129,7 +129,8 @@ SELECT user_id, movie_id, rating, rated_at FROM (
   FROM ratings) WHERE rn = 1
 """
 
-UPSERT_SPLIT = "2020-01-01 00:00:00"
+# The two loads of the upsert job: ratings before / from 2020-01-01T00:00:00Z (epoch seconds).
+UPSERT_SPLIT_EPOCH = 1_577_836_800
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored table, which only accepts strictly newer versions of a row.
     """
     log = _ratings(spark, data_dir)
-    split = F.to_timestamp(F.lit(UPSERT_SPLIT))
+    split = F.timestamp_seconds(F.lit(UPSERT_SPLIT_EPOCH))
     first = write_parquet(R.latest_ratings(log.filter(F.col("rated_at") < split)), work_path(spark, "ratings-current"))
     merged = R.merge_latest(spark.read.parquet(first), log.filter(F.col("rated_at") >= split))
     second = write_parquet(merged, work_path(spark, "ratings-current"))

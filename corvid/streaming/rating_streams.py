@@ -47,6 +47,12 @@ def current_counts(spark: SparkSession, out: str) -> DataFrame:
     return updates.groupBy("movie_id").agg(F.max_by("count_ratings", "batch_id").alias("count_ratings"))
 
 
+def utc_month(ts):
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone."""
+    day = F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int")
+    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+
+
 def _same_row(left: str, right: str):
     """Null-safe equality of all rating columns (and the month partition) of two aliases."""
     cond = F.col(f"{left}.rated_month") == F.col(f"{right}.rated_month")
@@ -66,7 +72,7 @@ def ingest_batch(table: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*RATING_COLUMNS).dropDuplicates().withColumn("rated_month", F.date_format("rated_at", "yyyy-MM"))
+        rows = batch.select(*RATING_COLUMNS).dropDuplicates().withColumn("rated_month", utc_month(F.col("rated_at")))
         months = [r[0] for r in rows.select("rated_month").distinct().collect()]
         if not months:
             return
