@@ -23,6 +23,13 @@ def rate() -> Column:
     return F.lit(PROFIT_PER_GPU).cast("float")
 
 
+def accrued_production(produced: Column, installed_ms: Column, rack_ms: Column) -> Column:
+    """A GPU's production: the given amount unless it is 0, then the rate times the whole
+    hours from the rack's registration to the install, plus one, in float arithmetic."""
+    hours = F.floor((installed_ms - rack_ms) / F.lit(MS_PER_HOUR)).cast("long")
+    return F.when(produced != 0, produced).otherwise(rate() * (hours + 1).cast("float")).cast("float")
+
+
 # ---------------------------------------------------------------- reads
 
 

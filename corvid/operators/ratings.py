@@ -91,11 +91,20 @@ def title_dictionary(movies_in_order: DataFrame) -> DataFrame:
     )
 
 
+def attach_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add each row's dictionary title by movie_id (null when the id has none).
+
+    ``df`` is expected to be at most one row per movie (an aggregate), so this join is
+    between two catalogue-sized tables and Spark chooses its strategy by their sizes.
+    """
+    return df.join(titles.select("movie_id", "title"), "movie_id", "left")
+
+
 def popular_movies(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Rating rows per movie id in the log, with the dictionary title (null if unknown)."""
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("count_ratings"))
     return (
-        counts.join(titles, "movie_id", "left")
+        attach_titles(counts, titles)
         .select("movie_id", "title", "count_ratings")
         .orderBy(F.desc("count_ratings"), F.asc("movie_id"))
     )
@@ -118,7 +127,7 @@ def movie_profile(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         F.sum("rated").alias("rated"),
         F.sum("total").alias("total"),
     )
-    return per_movie.join(titles, "movie_id", "left").select(
+    return attach_titles(per_movie, titles).select(
         "movie_id",
         "title",
         "rating_rows",
