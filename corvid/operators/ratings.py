@@ -146,16 +146,19 @@ def last_listing_genres(movies_in_order: DataFrame) -> DataFrame:
 NO_GENRE = "(no genres listed)"
 
 
-def genre_summary(movies_in_order: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per genre: movies having it, their rating rows and mean non-null rating."""
-    movie_genres = (
+def _movie_genre_pairs(movies_in_order: DataFrame) -> DataFrame:
+    return (
         last_listing_genres(movies_in_order)
         .select("movie_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
         .filter((F.col("genre") != "") & (F.col("genre") != NO_GENRE))
         .distinct()
     )
+
+
+def genre_summary(movies_in_order: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre: movies having it, their rating rows and mean non-null rating."""
     return (
-        movie_genres.join(_ratings_per_movie(ratings), "movie_id", "left")
+        _movie_genre_pairs(movies_in_order).join(_ratings_per_movie(ratings), "movie_id", "left")
         .groupBy("genre")
         .agg(
             F.count(F.lit(1)).alias("movies"),
@@ -172,6 +175,22 @@ def genre_summary(movies_in_order: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_taste_profile(movies_in_order: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre (of each movie's last listing): rated rows and their mean rating.
+
+    Ratings are first reduced per (user, movie), then spread over the movie's genres, so
+    the join with the small movie-genre table carries one row per user and movie.
+    """
+    per_user_movie = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    return (
+        per_user_movie.join(_movie_genre_pairs(movies_in_order), "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+    )
+
+
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 

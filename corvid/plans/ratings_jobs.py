@@ -145,3 +145,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = R.merge_latest(spark.read.parquet(first), log.filter(F.col("rated_at") >= split))
     second = write_parquet(merged, work_path(spark, "ratings-current"))
     return spark.read.parquet(second)
+
+
+def user_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.user_taste_profile(_movies(spark, data_dir, ordered=True), _ratings(spark, data_dir))

@@ -125,3 +125,21 @@ def test_title_file_and_views(spark, scratch):
 
 def test_catalog_listing_matches_sql(spark, sf01):
     assert same_bag(rows(J.catalog_listing(spark, sf01)), norm_rows(duck(sf01, J.CATALOG_LISTING_SQL)))
+
+
+def test_user_taste_profile_matches_sql(spark, table_dir):
+    import duckdb, os
+
+    con = duckdb.connect()
+    m = os.path.join(table_dir, "movies.parquet")
+    r = os.path.join(table_dir, "ratings.parquet")
+    want = con.execute(f"""
+        WITH last AS (SELECT movie_id, genres FROM (
+            SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_row_number DESC) rn
+            FROM read_parquet('{m}', file_row_number=true)) WHERE rn = 1),
+        mg AS (SELECT DISTINCT movie_id, g AS genre FROM last, unnest(string_split(genres, '|')) t(g)
+               WHERE g <> '' AND g <> '(no genres listed)')
+        SELECT r.user_id, mg.genre, count(*), avg(r.rating)
+        FROM read_parquet('{r}') r JOIN mg USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY 1, 2""").fetchall()
+    got = rows(J.user_taste_profile(spark, table_dir))
+    assert got and same_bag(got, norm_rows(want))
