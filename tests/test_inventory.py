@@ -68,7 +68,7 @@ def test_gpu_request_walkthrough(spark):
 
 
 def test_documents_and_report_at(spark):
-    # The service's sample inventory: three racks with 1, 2 and 0 GPUs.
+    # Made-up inventory shaped like the service's sample: three racks with 1, 2 and 0 GPUs.
     t1, t2 = 1515060605598, 1515060818522
     racks = spark.createDataFrame([("rack-1", 0.1, t1), ("rack-2", 0.3, t2), ("rack-3", 0.0, t1)], RACK_SCHEMA)
     gpus = spark.createDataFrame([("rack-1-gpu-0", "rack-1", 0.1, t1), ("rack-2-gpu-0", "rack-2", 0.1, t2),
