@@ -27,10 +27,14 @@ def name_nodes(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_names(ranked: DataFrame, names: DataFrame, order) -> DataFrame:
-    """Attach names to an already limited ranking (at most k rows, so it is broadcast)."""
+    """Attach names to an already limited ranking.
+
+    The ranking has at most k rows, so its ids are broadcast into a semi-join that keeps
+    only those nodes' name lines; the first-name aggregation then runs on them alone.
+    """
+    wanted = names.join(F.broadcast(ranked.select("node_id")), "node_id", "left_semi")
     return (
-        first_names(names)
-        .join(F.broadcast(ranked), "node_id", "right")
+        ranked.join(first_names(wanted), "node_id", "left")
         .select("node_id", "name", "degree")
         .orderBy(*order)
     )

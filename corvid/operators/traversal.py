@@ -126,8 +126,9 @@ def separation(edges: DataFrame, heads: DataFrame, names: DataFrame, start: int,
         [(start, target, distance is not None, distance, hit_count)],
         "start_id long, target_id long, found boolean, distance int, hit_count long",
     )
-    sn = names.select(F.col("node_id").alias("start_id"), F.col("name").alias("start_name"))
-    tn = names.select(F.col("node_id").alias("target_id"), F.col("name").alias("target_name"))
+    ends_names = names.filter(F.col("node_id").isin(start, target))
+    sn = ends_names.select(F.col("node_id").alias("start_id"), F.col("name").alias("start_name"))
+    tn = ends_names.select(F.col("node_id").alias("target_id"), F.col("name").alias("target_name"))
     return (
         ends.join(sn, "start_id", "left")
         .join(tn, "target_id", "left")

@@ -2,7 +2,9 @@
 
 Adjacency lines are ``<node> <neighbour> <neighbour> ...``; name lines are
 ``<node> "<name>"``.  Both parsers are row-local column expressions (no shuffle) and each
-has a quarantine twin that returns the rejected lines with a reason.
+has a quarantine twin that returns the rejected lines with a reason.  Conversions use
+``try_cast``: the optimizer may evaluate a later filter on the parsed id before the
+validity check, and that must never fail on a malformed line.
 """
 
 from __future__ import annotations
@@ -54,8 +56,8 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     t = _with_tokens(lines)
     return t.filter(_valid_tokens()).select(
         "line_no",
-        F.col("_tokens")[0].cast("long").alias("node_id"),
-        F.transform(F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(0))), lambda x: x.cast("long")).alias(
+        F.col("_tokens")[0].try_cast("long").alias("node_id"),
+        F.transform(F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(0))), lambda x: x.try_cast("long")).alias(
             "neighbors"
         ),
     )
@@ -80,7 +82,7 @@ def parse_node_names(lines: DataFrame) -> DataFrame:
     """(line_no, node_id, name) for every line of the form ``<id> "<name>"``."""
     p = _with_pieces(lines)
     return p.filter(has_second_piece(F.col("_pieces")) & is_long_text(F.col("_id"))).select(
-        "line_no", F.col("_id").cast("long").alias("node_id"), F.col("_pieces")[1].alias("name")
+        "line_no", F.col("_id").try_cast("long").alias("node_id"), F.col("_pieces")[1].alias("name")
     )
 
 
