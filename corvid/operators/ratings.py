@@ -134,7 +134,7 @@ def movie_profile(ratings: DataFrame, titles: DataFrame) -> DataFrame:
         "raters",
         "rated",
         F.when(F.col("rated") > 0, F.col("total")).alias("total"),
-        F.when(F.col("rated") > 0, F.col("total") / F.col("rated")).alias("mean"),
+        F.when(F.col("rated") > 0, F.try_divide(F.col("total"), F.col("rated"))).alias("mean"),
     )
 
 
@@ -170,7 +170,7 @@ def genre_summary(movies_in_order: DataFrame, ratings: DataFrame) -> DataFrame:
             "genre",
             "movies",
             "rating_rows",
-            F.when(F.col("_rated") > 0, F.col("_sum") / F.col("_rated")).alias("mean_rating"),
+            F.when(F.col("_rated") > 0, F.try_divide(F.col("_sum"), F.col("_rated"))).alias("mean_rating"),
         )
     )
 
