@@ -63,8 +63,9 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     so once the pairs form disjoint stars, each star is one whole component and its
     centre is the component's smallest node.  This is the termination test.
     """
-    one_centre = pairs.groupBy("v").count().filter(F.col("count") > 1).isEmpty()
-    return one_centre and pairs.select("u").intersect(pairs.select(F.col("v").alias("u"))).isEmpty()
+    shared_leaf = pairs.groupBy("v").count().filter(F.col("count") > 1).select(F.col("v").alias("x"))
+    centre_leaf = pairs.select(F.col("u").alias("x")).join(pairs.select(F.col("v").alias("x")), "x", "left_semi")
+    return shared_leaf.unionByName(centre_leaf).isEmpty()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -76,6 +77,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         if _is_star_forest(pairs):
             break
+        # Small-star reads its input twice, so the large-star output is stored first.
         pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs))))
     else:
         raise RuntimeError("connected components did not converge")
