@@ -4,7 +4,8 @@ Each micro-batch is applied with the batch rules of ``apply_requests`` on top of
 left by the committed batches.  State lives in a folder on shared storage:
 
     log/batch_id=N       requests first seen in batch N (one row per seq)
-    racks/batch_id=N     the full rack table after batch N
+    racks/batch_id=N     the racks batch N changed, or the full rack table when N is a
+                         snapshot batch (every ``snapshot_every`` batches and on rebuilds)
     gpus/batch_id=N      GPUs installed by batch N (all installed GPUs when N is a full rebuild)
     outcomes/batch_id=N  one outcome row per request of batch N (all requests on a rebuild)
     commits/batch_id=N   written last; a batch without it is ignored and redone
@@ -37,15 +38,16 @@ OUTCOME_COLUMNS = ["seq", "endpoint", "error", "rack_id", "gpu_id"]
 class Commit:
     batch_id: int
     full_from: int
-    racks_batch: int | None
+    racks_base: int | None
     max_seq: int | None
 
 
 class InventoryStore:
     """Committed inventory state under one folder, starting from the given tables."""
 
-    def __init__(self, spark: SparkSession, root: str, racks: DataFrame, gpus: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, racks: DataFrame, gpus: DataFrame, snapshot_every: int = 20):
         self.spark = spark
+        self.snapshot_every = snapshot_every
         self.root = root.rstrip("/")
         self.racks0 = racks.select("id", "produced", "currentHour")
         self.gpus0 = gpus.select("id", "rackId", "produced", "installedAt")
@@ -65,7 +67,7 @@ class InventoryStore:
         commits = self._read("commits")
         if commits is None:
             return None
-        row = commits.orderBy(F.desc("batch_id")).select("batch_id", "full_from", "racks_batch", "max_seq").first()
+        row = commits.orderBy(F.desc("batch_id")).select("batch_id", "full_from", "racks_base", "max_seq").first()
         return None if row is None else Commit(row[0], row[1], row[2], row[3])
 
     def _since_rebuild(self, kind: str, commit: Commit) -> DataFrame | None:
@@ -75,10 +77,24 @@ class InventoryStore:
         return df.filter((F.col("batch_id") >= commit.full_from) & (F.col("batch_id") <= commit.batch_id)).drop("batch_id")
 
     def racks(self, commit: Commit | None = None) -> DataFrame:
+        """The latest rack snapshot overlaid with the newer per-batch changes (latest wins)."""
         commit = commit if commit is not None else self.last_commit()
-        if commit is None or commit.racks_batch is None:
+        if commit is None:
             return self.racks0
-        return self.spark.read.parquet(self._path("racks", commit.racks_batch))
+        if commit.racks_base is None:
+            base, after = self.racks0, -1
+        else:
+            base, after = self.spark.read.parquet(self._path("racks", commit.racks_base)), commit.racks_base
+        changes = self._read("racks")
+        if changes is not None:
+            changes = changes.filter((F.col("batch_id") > after) & (F.col("batch_id") <= commit.batch_id))
+        if changes is None or changes.isEmpty():
+            return base.select("id", "produced", "currentHour")
+        versions = base.select("id", "produced", "currentHour", F.lit(after).cast("long").alias("batch_id")).unionByName(
+            changes.select("id", "produced", "currentHour", F.col("batch_id").cast("long"))
+        )
+        latest = versions.groupBy("id").agg(F.max_by(F.struct("produced", "currentHour"), "batch_id").alias("r"))
+        return latest.select("id", F.col("r.produced").alias("produced"), F.col("r.currentHour").alias("currentHour"))
 
     def gpus(self, commit: Commit | None = None) -> DataFrame:
         commit = commit if commit is not None else self.last_commit()
@@ -118,7 +134,7 @@ class InventoryStore:
         previous_max = commit.max_seq if commit is not None else None
         max_seq = max(x for x in (highest, previous_max) if x is not None) if (highest, previous_max) != (None, None) else None
         if lowest is None:
-            racks_batch = commit.racks_batch if commit is not None else None
+            racks_base = commit.racks_base if commit is not None else None
             full_from = commit.full_from if commit is not None else 0
         else:
             late = previous_max is not None and lowest < previous_max
@@ -133,12 +149,15 @@ class InventoryStore:
                     materialize=True,
                 )
                 full_from = commit.full_from if commit is not None else 0
-            applied.racks.write.mode("overwrite").parquet(self._path("racks", batch_id))
+            base = commit.racks_base if commit is not None else None
+            snapshot = late or batch_id - (base if base is not None else -1) >= self.snapshot_every
+            racks_out = applied.racks if snapshot else applied.changed_racks
+            racks_out.select("id", "produced", "currentHour").write.mode("overwrite").parquet(self._path("racks", batch_id))
             applied.added_gpus.write.mode("overwrite").parquet(self._path("gpus", batch_id))
             applied.outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(self._path("outcomes", batch_id))
-            racks_batch = batch_id
+            racks_base = batch_id if snapshot else base
         record = self.spark.createDataFrame(
-            [(full_from, racks_batch, max_seq)], "full_from long, racks_batch long, max_seq long"
+            [(full_from, racks_base, max_seq)], "full_from long, racks_base long, max_seq long"
         )
         record.write.mode("overwrite").parquet(self._path("commits", batch_id))
 

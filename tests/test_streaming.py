@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from corvid.plans import inventory_jobs as IJ
@@ -26,13 +28,15 @@ def _move_in(src, dst_folder, name):
     os.link(os.path.join(src, files[0]), os.path.join(dst_folder, name))
 
 
-def test_inventory_stream_restart_equals_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("snapshot_every", [1, 20])
+def test_inventory_stream_restart_equals_batch(spark, sf001, scratch, snapshot_every):
     reqs = read_table(spark, sf001, "inventory_requests")
     staged = os.path.join(scratch, "staged")
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     parts = _split(reqs, staged, [(0, 120), (120, 250), (250, 10**9)], "seq")
-    store = InventoryStore(spark, os.path.join(scratch, "state"), read_table(spark, sf001, "racks"), read_table(spark, sf001, "gpus"))
+    store = InventoryStore(spark, os.path.join(scratch, "state"), read_table(spark, sf001, "racks"),
+                           read_table(spark, sf001, "gpus"), snapshot_every=snapshot_every)
     ckpt = os.path.join(scratch, "ckpt")
     _move_in(parts[0], feed, "a.parquet")
     start_inventory_stream(request_stream(spark, feed), store, ckpt).awaitTermination()
