@@ -58,25 +58,30 @@ def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, band
     scored = links.join(a, "movie_a").join(b, "movie_b").select(
         "movie_a", "movie_b", (agree / F.lit(float(num_hashes))).alias("estimate")
     )
-    return _verified(ratings, scored).filter(F.col("similarity") >= min_similarity)
+    return _verified(ratings, scored, min_similarity).filter(F.col("similarity") >= min_similarity)
 
 
-def _verified(ratings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Exact Jaccard index of the audiences of each candidate pair."""
+def _verified(ratings: DataFrame, candidates: DataFrame, min_similarity: float = 0.0) -> DataFrame:
+    """Exact Jaccard index of the audiences of each candidate pair.
+
+    The index never exceeds min(na, nb) / max(na, nb), so pairs whose audience sizes
+    already rule out ``min_similarity`` are dropped before any audience is joined.
+    """
     audience = ratings.select("movie_id", "user_id").distinct()
     sizes = audience.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    a_users = candidates.select("movie_a", "movie_b").join(
+    na = sizes.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))
+    nb = sizes.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("nb"))
+    sized = candidates.join(na, "movie_a").join(nb, "movie_b").filter(
+        F.least("na", "nb") >= F.lit(min_similarity) * F.greatest("na", "nb")
+    )
+    a_users = sized.select("movie_a", "movie_b").join(
         audience.withColumnRenamed("movie_id", "movie_a"), "movie_a"
     )
     shared = a_users.join(audience.withColumnRenamed("movie_id", "movie_b"), ["movie_b", "user_id"]).groupBy(
         "movie_a", "movie_b"
     ).agg(F.count(F.lit(1)).alias("shared"))
-    na = sizes.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))
-    nb = sizes.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("nb"))
     return (
-        candidates.join(shared, ["movie_a", "movie_b"], "left")
-        .join(na, "movie_a")
-        .join(nb, "movie_b")
+        sized.join(shared, ["movie_a", "movie_b"], "left")
         .select(
             "movie_a",
             "movie_b",

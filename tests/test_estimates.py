@@ -115,3 +115,16 @@ def test_recommendations_are_unseen_and_ranked(spark, sf001):
     assert bad.count() == 0
     assert recs.filter((F.col("predicted") < 0) | (F.col("predicted") > 5)).count() == 0
     assert not math.isnan(recs.agg(F.avg("predicted")).first()[0] or 0.0)
+
+
+def test_size_bound_keeps_every_qualifying_pair(spark):
+    # Made-up audiences: 1 and 2 are equal; 3 holds 1's raters plus as many again, so its
+    # Jaccard index with 1 is exactly 0.5 (the bound); 4 is four times 1's size.
+    rows = [(u, 1) for u in range(10)] + [(u, 2) for u in range(10)] + [(u, 3) for u in range(20)]
+    rows += [(u, 4) for u in range(40)] + [(3, 4)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long")
+    cands = spark.createDataFrame([(1, 2, 1.0), (1, 3, 0.5), (1, 4, 0.2), (2, 4, 0.2)],
+                                  "movie_a long, movie_b long, estimate double")
+    pruned = sorted(tuple(r) for r in N._verified(df, cands, 0.5).filter("similarity >= 0.5").collect())
+    full = sorted(tuple(r) for r in N._verified(df, cands).filter("similarity >= 0.5").collect())
+    assert pruned == full == [(1, 2, 1.0, 1.0), (1, 3, 0.5, 0.5)]
