@@ -9,7 +9,7 @@ all-null entry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.timetext import format_time_ms
@@ -147,6 +147,28 @@ def daily_installs(racks: DataFrame, gpus: DataFrame) -> DataFrame:
     )
 
 
+def production_history(added_gpus: DataFrame) -> DataFrame:
+    """Per rack and UTC install day: GPUs a batch of requests installed, their production,
+    and both running totals over the rack's days.
+
+    The running totals are windows over the per-day rows, so a rack's window holds one
+    row per day, however many GPUs it received.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("installedAt") / F.lit(86_400_000)).cast("int"))
+    daily = added_gpus.groupBy("rackId", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("gpus"), F.sum("produced").alias("_produced")
+    )
+    so_far = Window.partitionBy("rackId").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "rackId",
+        "day",
+        "gpus",
+        F.col("_produced").cast("float").alias("produced"),
+        F.sum("gpus").over(so_far).alias("gpus_to_date"),
+        F.sum("_produced").over(so_far).cast("float").alias("produced_to_date"),
+    )
+
+
 # ---------------------------------------------------------------- checks
 
 

@@ -194,6 +194,12 @@ def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_outcomes(apply_log(spark, data_dir).outcomes)
 
 
+def rack_production_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rack and UTC day, the GPUs the whole request log installed and the production
+    they added, with running totals: the growth the log brings, apart from stored GPUs."""
+    return I.production_history(apply_log(spark, data_dir).added_gpus)
+
+
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("endpoint", F.coalesce("error", F.lit("accepted")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("requests"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")

@@ -255,3 +255,29 @@ def test_crafted_log_equals_one_at_a_time(spark):
     assert want_out[1][0] == "unknown_rack" and want_out[3][2] == "r9-gpu-4" and want_out[4][2] == "r9-gpu-5"
     assert want_out[5][2] == "r1-gpu-8" and want_out[7][0] == "before_rack_time" and want_out[8][2] == "r1-gpu-9"
     assert want_out[12][0] == "unknown_rack" and want_out[14][2] == "r2-gpu-0"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_production_history_equals_one_at_a_time(spark, data_root, folder):
+    import datetime as dt
+
+    data_dir = os.path.join(data_root, folder)
+    racks, gpus, reqs = _state(spark, data_dir)
+    _, want_gpus, _ = apply_sequentially(racks, gpus, reqs)
+    added = want_gpus[len(gpus):]
+    daily = {}
+    for _, rid, p, at in added:
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=at // 86_400_000)
+        n, total = daily.get((rid, day), (0, 0.0))
+        daily[(rid, day)] = (n + 1, total + float(p))
+    got = {(r["rackId"], r["day"]): r for r in J.rack_production_history(spark, data_dir).collect()}
+    assert set(got) == set(daily)
+    for rid in {k[0] for k in daily}:
+        gpus_so_far, produced_so_far = 0, 0.0
+        for day in sorted(d for r, d in daily if r == rid):
+            n, total = daily[(rid, day)]
+            gpus_so_far, produced_so_far = gpus_so_far + n, produced_so_far + total
+            row = got[(rid, day)]
+            assert (row["gpus"], row["gpus_to_date"]) == (n, gpus_so_far)
+            assert abs(row["produced"] - total) <= 1e-4 * max(1.0, total)
+            assert abs(row["produced_to_date"] - produced_so_far) <= 1e-4 * max(1.0, produced_so_far)
