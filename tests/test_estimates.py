@@ -3,6 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from corvid.operators import near_duplicates as N
+from corvid.operators import recommend as M
 from corvid.operators import sketches as K
 from corvid.plans import estimate_jobs as J
 from corvid.sources.tables import read_table
@@ -107,9 +108,10 @@ def test_near_duplicates_exact_and_complete(spark, sf01):
                 assert other in group or any(other in linked.get(x, set()) for x in group | {m})
 
 
-def test_recommendations_are_unseen_and_ranked(spark, sf001):
-    recs = J.movie_recommendations(spark, sf001)
-    seen = read_table(spark, sf001, "ratings").select("user_id", "movie_id")
+def test_recommendations_are_unseen_and_ranked(spark, sf01):
+    recs = J.movie_recommendations(spark, sf01)
+    assert recs.count() > 0
+    seen = read_table(spark, sf01, "ratings").select("user_id", "movie_id")
     assert recs.join(seen, ["user_id", "movie_id"], "left_semi").count() == 0
     bad = recs.groupBy("user_id").agg(F.max("rank").alias("r"), F.count(F.lit(1)).alias("n")).filter("r != n or n > 10")
     assert bad.count() == 0
@@ -128,3 +130,30 @@ def test_size_bound_keeps_every_qualifying_pair(spark):
     pruned = sorted(tuple(r) for r in N._verified(df, cands, 0.5).filter("similarity >= 0.5").collect())
     full = sorted(tuple(r) for r in N._verified(df, cands).filter("similarity >= 0.5").collect())
     assert pruned == full == [(1, 2, 1.0, 1.0), (1, 3, 0.5, 0.5)]
+
+
+def test_recommendations_equal_brute_force(spark):
+    # Made-up ratings and similarity pairs; pair (1, 4) fails the strength threshold.
+    current = [(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0), (2, 3, 1.0), (3, 4, 3.0), (3, 1, None)]
+    sims = [(1, 3, 0.99, 60), (2, 3, 0.98, 70), (1, 4, 0.99, 10), (3, 4, 0.995, 80), (1, 2, 0.96, 90)]
+    got = sorted(tuple(r) for r in M.recommend(
+        spark.createDataFrame(current, "user_id long, movie_id long, rating double"),
+        spark.createDataFrame(sims, "movie_a long, movie_b long, score double, strength long"),
+        0.97, 50, k=2,
+    ).collect())
+    strong = [(a, b, s) for a, b, s, n in sims if s > 0.97 and n > 50]
+    neighbours = strong + [(b, a, s) for a, b, s in strong]
+    want = []
+    for user in {u for u, _, _ in current}:
+        rated = {m: r for u, m, r in current if u == user and r is not None}
+        seen = {m for u, m, _ in current if u == user}
+        scores = {}
+        for m, c, s in neighbours:
+            if m in rated and c not in seen:
+                num, den, n = scores.get(c, (0.0, 0.0, 0))
+                scores[c] = (num + s * rated[m], den + s, n + 1)
+        ranked = sorted(((min(max(num / den, 0.5), 5.0), n, c) for c, (num, den, n) in scores.items()),
+                        key=lambda t: (-t[0], -t[1], t[2]))
+        want += [(user, c, p, n, i + 1) for i, (p, n, c) in enumerate(ranked[:2])]
+    assert [(u, m, round(p, 9), n, k) for u, m, p, n, k in got] == sorted((u, m, round(p, 9), n, k) for u, m, p, n, k in want)
+    assert want
