@@ -1,8 +1,12 @@
 """Breadth-first traversal of the directed co-appearance graph.
 
-The edge table is hash-partitioned by source and checkpointed once; each round joins only
-the current frontier to it, removes nodes already visited and checkpoints the new
-frontier, so lineage stays one round deep and a lost executor costs one round's work.
+The edge table is checkpointed once, as it is, without partitioning it by source: a hub
+node holding a large share of all edges would otherwise sit in one task whenever it is
+in the frontier.  Each round joins only the current frontier to the edges (Spark
+broadcasts a frontier of small measured size against a parallel scan of the edges, and
+otherwise shuffles both sides, where adaptive execution splits a skewed hub), removes
+nodes already visited and checkpoints the new frontier, so lineage stays one round deep
+and a lost executor costs one round's work.
 Spark's driver receives only a count or two per round.  Per-round reports are computed afterwards from the
 distances by plain aggregations.
 """
@@ -29,10 +33,8 @@ class Search:
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges partitioned by source and written to the checkpoint folder."""
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(edges.select("src", "dst").repartition(n, "src"))
+    """Edges written once to the checkpoint folder, in their input partitions."""
+    return cut_lineage(edges.select("src", "dst"))
 
 
 def expand_frontier(edges: DataFrame, frontier: DataFrame) -> DataFrame:
