@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.llm.tokens import TextEncoder
+from corvid.llm.tokens import text_encoder
 
 LONG_SENTENCE, STEP = 256, 64
 #: In tokens of padding: what a sequence costs by itself, and a cut after a sentence or inside one.
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary, keeps_spaces=False)
+        encoder = text_encoder(vocabulary, keeps_spaces=False)
         words = encoder.tokenizer.get_vocab()
         is_end = np.zeros(max([end_id, *words.values()]) + 1, bool)
         is_end[[i for w, i in words.items() if w.removesuffix("</w>").endswith((".", "!", "?"))]] = True

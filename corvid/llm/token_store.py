@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.llm.tokens import TextEncoder
+from corvid.llm.tokens import text_encoder
 
 FRAME_BYTES = 4 << 20
 FRAMES_SCHEMA = ("part int, number int, first_key long, last_key long, n_tokens long, dictionary string, "
@@ -54,7 +54,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, key:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    encoder = TextEncoder(vocabulary, keeps_spaces=True)
+    encoder = text_encoder(vocabulary, keeps_spaces=True)
     width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
     share = sample_documents / max(1, rows.count())
     drawn = rows.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_003)) < share * 1_000_003).orderBy("key")
@@ -64,7 +64,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, key:
     sent, end = spark.sparkContext.broadcast(trained), np.array([end_id], "<u4").tobytes()
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(vocabulary, keeps_spaces=True).ids
+        encode = text_encoder(vocabulary, keeps_spaces=True).ids
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(sent.value) if sent.value else None)
         part, number, held = TaskContext.get().partitionId(), 0, []
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -76,3 +77,9 @@ class TextEncoder(dict):
         if any(s in text for s in self.specials) or any(c in text for c in _CONTROLS):
             return self._direct(text)
         return b"".join(map(self.__getitem__, self.split(text)))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str, keeps_spaces: bool) -> TextEncoder:
+    """This process's encoder; later tasks of the same worker find its table filled."""
+    return TextEncoder(vocabulary, keeps_spaces)
