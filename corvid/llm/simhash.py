@@ -73,7 +73,7 @@ def _signed(x: int) -> int:
 def _smallest_partners(group: np.ndarray, node: np.ndarray, fp: np.ndarray, radius: int) -> np.ndarray:
     """For rows sorted by group: the smallest node each row is linked to, directly or through others of its group."""
     order = np.lexsort((node, group))
-    group, fp = group[order], fp[order]
+    group, fp = group[order], fp[order].view(np.uint64)
     root, step = np.arange(len(group)), 1
     while step < len(group) and (same := group[step:] == group[:-step]).any():
         left = np.flatnonzero(same)
