@@ -3,8 +3,9 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014).  Each round is one aggregation (the
 minimum neighbour of every node) and one join; it needs O(log^2 n) rounds instead of the
-graph diameter, and never gathers a node's neighbour list into one row, so hub nodes only
-make a partial aggregate larger, not a task.  Lineage is cut every round.
+graph diameter, and never gathers a node's neighbour list into one row.  The minima are stored
+before they are joined, so that the join has a shuffle directly under both sides and Spark can
+split the pairs of a hub over many tasks.  Lineage is cut every round.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.session import cut_lineage
+from corvid.session import stored
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     nbr = _both_ways(pairs)
-    m = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = stored(nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest-neighbours")
     return (
         nbr.filter(F.col("v") > F.col("u"))
         .join(m, "u")
@@ -44,7 +45,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     nbr = _both_ways(pairs).filter(F.col("v") < F.col("u"))
-    m = nbr.groupBy("u").agg(F.min("v").alias("m"))
+    m = stored(nbr.groupBy("u").agg(F.min("v").alias("m")), "smaller-neighbours")
     linked = nbr.join(m, "u")
     to_min = linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
         m.select(F.col("u").alias("a"), F.col("m").alias("b"))
@@ -73,12 +74,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
 
     ``nodes`` lists every node id (isolated ones included); ``edges`` has (src, dst).
     """
-    pairs = cut_lineage(_canonical(edges))
+    pairs = stored(_canonical(edges), "pairs")
     for _ in range(max_rounds):
         if _is_star_forest(pairs):
             break
         # Small-star reads its input twice, so the large-star output is stored first.
-        pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs))))
+        pairs = stored(_small_star(stored(_large_star(pairs), "large-stars")), "small-stars")
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.

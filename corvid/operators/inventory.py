@@ -119,23 +119,24 @@ def rack_json(docs: DataFrame) -> DataFrame:
 
 
 def setup_document_lines(docs: DataFrame) -> DataFrame:
-    """The single setup document as ordered text lines (``_order``, ``line``).
+    """The single setup document as ordered text lines (``_key``, ``line``).
 
     The document is ``{"profitPerGpu":...,"rackList":[ rack, rack, ... ]}`` with racks by
-    id.  Instead of gathering every rack into one value, each rack is one line; the
-    header, the separators and the footer are lines of their own, so the document is the
-    concatenation of the lines in ``_order`` and is written by many tasks.
+    id.  Instead of gathering every rack into one value, each rack is one line.  Every
+    line lacks its final ``}``, which the writer puts after it as the line separator, so
+    the files in order are the exact document and many tasks write it.
     """
     spark = docs.sparkSession
     header = '{"profitPerGpu":' + spark.range(1).select(rate().cast("double").cast("string")).first()[0] + ',"rackList":['
-    first_id = docs.agg(F.min("id")).first()[0]
-    body = rack_json(docs).select(
-        F.lit(1).alias("_part"),
+    first_id, last_id = docs.agg(F.min("id"), F.max("id")).first()
+    if first_id is None:
+        return spark.createDataFrame([("", header + "]")], "_key string, line string")
+    before = F.when(F.col("id") == first_id, header).otherwise(",")
+    open_rack = F.substring("json", F.lit(1), F.length("json") - 1)
+    return rack_json(docs).select(
         F.col("id").alias("_key"),
-        F.when(F.col("id") == F.lit(first_id), F.col("json")).otherwise(F.concat(F.lit(","), F.col("json"))).alias("line"),
-    )
-    ends = spark.createDataFrame([(0, "", header), (2, "", "]}")], "_part int, _key string, line string")
-    return ends.unionByName(body).orderBy("_part", "_key")
+        F.concat(before, F.when(F.col("id") == last_id, F.concat("json", F.lit("]"))).otherwise(open_rack)).alias("line"),
+    ).orderBy("_key")
 
 
 def daily_installs(racks: DataFrame, gpus: DataFrame) -> DataFrame:

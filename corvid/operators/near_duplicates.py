@@ -1,14 +1,13 @@
 """Near-duplicate rating profiles by MinHash and locality-sensitive hashing.
 
-A movie's profile is the set of users who rated it.  Its MinHash signature is the
-minimum of ``num_hashes`` seeded hashes over its raters: a plain per-movie ``min``
-aggregate, computed partially on the map side, so a blockbuster's audience is never
-gathered in one place.  Signatures are cut into ``bands`` bands; movies whose band values
-all agree fall in one bucket.  Instead of pairing every two members of a bucket, each
-member is linked to the bucket's smallest movie id, so the candidate count stays linear
-in the number of movies.  Each candidate pair gets the share of equal signature positions
-(an unbiased estimate of the Jaccard similarity of the two audiences) and is then
-verified exactly by joining the two audiences, so reported similarities are exact.
+A movie's profile is the set of users who rated it.  Movies with equal profiles are merged into
+one first, by two order-free hashes over their raters.  The MinHash signature of a profile is the
+minimum of ``num_hashes`` seeded hashes over its raters: a plain per-movie ``min`` aggregate,
+computed partially on the map side, so a blockbuster's audience is never gathered in one place.
+Signatures are cut into ``bands`` bands; profiles that agree in all values of a band become
+candidates.  Each candidate pair gets the share of equal signature positions (an unbiased estimate
+of the Jaccard similarity of the two audiences) and is then verified exactly by joining the two
+audiences, so reported similarities are exact.  Every movie of a profile takes part in its pairs.
 """
 
 from __future__ import annotations
@@ -16,39 +15,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.session import stored
+
 NUM_HASHES = 64
 BANDS = 16
 MIN_SIMILARITY = 0.5
 
 
 def minhash_signatures(ratings: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """(movie_id, sig array<long>) over each movie's distinct raters."""
-    raters = ratings.select("movie_id", "user_id")
+    """(movie_id, profile, sig array<long>); movies with the same raters have the same ``profile``,
+    the smallest of their ids."""
+    raters = ratings.select("movie_id", "user_id").distinct()
     mins = [F.min(F.xxhash64(F.lit(i), "user_id")).alias(f"h{i}") for i in range(num_hashes)]
-    return raters.groupBy("movie_id").agg(*mins).select(
-        "movie_id", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig")
-    )
+    mixed = [F.bit_xor(F.xxhash64(F.lit(-i), "user_id")).alias(f"x{i}") for i in (1, 2)]
+    signed = stored(raters.groupBy("movie_id").agg(*mins, *mixed, F.count("*").alias("n")).select(
+        "movie_id", "n", "x1", "x2", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig")), "signatures")
+    profiles = stored(signed.groupBy("n", "x1", "x2").agg(F.min("movie_id").alias("profile")), "profiles")
+    return signed.join(profiles, ["n", "x1", "x2"]).select("movie_id", "profile", "sig")
 
 
 def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, bands: int = BANDS,
                           min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(movie_a, movie_b, similarity, estimate): movie_b's audience nearly equals that of
-    movie_a, the smallest movie of a shared bucket.  ``similarity`` is the exact Jaccard
-    index of the two sets of raters, ``estimate`` the MinHash one."""
+    """(movie_a, movie_b, similarity, estimate) with movie_a < movie_b, for every pair that shares
+    a bucket.  ``similarity`` is the exact Jaccard index of the two sets of raters, ``estimate``
+    the MinHash one."""
     rows_per_band = num_hashes // bands
-    sigs = minhash_signatures(ratings, num_hashes)
+    signed = stored(minhash_signatures(ratings, num_hashes), "profile-signatures")
+    sigs = signed.filter("movie_id = profile").select("movie_id", "sig")
     banded = sigs.select(
         "movie_id",
         F.posexplode(F.array(*[
             F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)
         ])).alias("band", "bucket"),
     )
-    reps = banded.groupBy("band", "bucket").agg(F.min("movie_id").alias("rep"), F.count(F.lit(1)).alias("size"))
     links = (
-        banded.join(reps.filter(F.col("size") > 1), ["band", "bucket"])
-        .filter(F.col("movie_id") != F.col("rep"))
-        .select(F.col("rep").alias("movie_a"), F.col("movie_id").alias("movie_b"))
-        .distinct()
+        banded.withColumnRenamed("movie_id", "movie_a").join(banded.withColumnRenamed("movie_id", "movie_b"), ["band", "bucket"])
+        .filter("movie_a < movie_b").select("movie_a", "movie_b").distinct()
     )
     a = sigs.select(F.col("movie_id").alias("movie_a"), F.col("sig").alias("sig_a"))
     b = sigs.select(F.col("movie_id").alias("movie_b"), F.col("sig").alias("sig_b"))
@@ -58,7 +60,12 @@ def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, band
     scored = links.join(a, "movie_a").join(b, "movie_b").select(
         "movie_a", "movie_b", (agree / F.lit(float(num_hashes))).alias("estimate")
     )
-    return _verified(ratings, scored, min_similarity).filter(F.col("similarity") >= min_similarity)
+    found = _verified(ratings, scored, min_similarity).filter(F.col("similarity") >= min_similarity)
+    equal = signed.select(F.col("profile").alias("a"), F.col("profile").alias("b"), F.lit(1.0).alias("similarity"), F.lit(1.0).alias("estimate")).distinct()
+    pairs = equal.unionByName(found.withColumnsRenamed({"movie_a": "a", "movie_b": "b"}))
+    first, second = (signed.select(F.col("profile").alias(p), F.col("movie_id").alias(m)) for p, m in (("a", "x"), ("b", "y")))
+    return (pairs.join(first, "a").join(second, "b").filter((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("movie_a"), F.greatest("x", "y").alias("movie_b"), "similarity", "estimate"))
 
 
 def _verified(ratings: DataFrame, candidates: DataFrame, min_similarity: float = 0.0) -> DataFrame:

@@ -53,7 +53,7 @@ def _write(df: DataFrame, purpose: str) -> DataFrame:
 def setup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rack with its GPUs nested; also writes the single setup document."""
     racks, gpus = _racks(spark, data_dir), _gpus(spark, data_dir)
-    write_text_lines(I.setup_document_lines(I.rack_documents(racks, gpus)), "line", work_path(spark, "setup-document"))
+    write_text_lines(I.setup_document_lines(I.rack_documents(racks, gpus)), "line", work_path(spark, "setup-document"), separator="}")
     return I.setup_report(racks, gpus)
 
 
@@ -93,7 +93,7 @@ def inventory_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = I.rack_documents(_racks(spark, data_dir), _gpus(spark, data_dir))
     out = I.rack_json(docs)
     write_text_lines(out.orderBy("id"), "json", work_path(spark, "rack-json"))
-    write_text_lines(I.setup_document_lines(docs), "line", work_path(spark, "setup-document"))
+    write_text_lines(I.setup_document_lines(docs), "line", work_path(spark, "setup-document"), separator="}")
     return out
 
 

@@ -84,6 +84,14 @@ def test_near_duplicates_find_planted_copies(spark):
     assert not any(4 in k for k in got)
 
 
+def test_equal_audiences_are_all_paired(spark):
+    # Made-up audiences: three movies share one, a fourth lacks one of its raters.
+    rows = [(u, m) for m in (1, 2, 3) for u in range(100)] + [(u, 4) for u in range(99)]
+    got = N.near_duplicate_movies(spark.createDataFrame(rows, "user_id long, movie_id long")).collect()
+    assert sorted((r["movie_a"], r["movie_b"], round(r["similarity"], 9)) for r in got) == [
+        (1, 2, 1.0), (1, 3, 1.0), (1, 4, 0.99), (2, 3, 1.0), (2, 4, 0.99), (3, 4, 0.99)]
+
+
 def test_near_duplicates_exact_and_complete(spark, sf01):
     ratings = read_table(spark, sf01, "ratings")
     sets = {}
@@ -104,8 +112,7 @@ def test_near_duplicates_exact_and_complete(spark, sf01):
     for m in movies:
         for other in set().union(*(by_user[u] for u in sets[m])):
             if other > m and sets[other] == sets[m]:
-                group = linked.get(m, set()) | {x for x, ys in linked.items() if m in ys}
-                assert other in group or any(other in linked.get(x, set()) for x in group | {m})
+                assert other in linked[m]
 
 
 def test_recommendations_are_unseen_and_ranked(spark, sf01):

@@ -1,7 +1,9 @@
+import glob
+import json
 import os
+import uuid
 
 import numpy as np
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from corvid.functions.timetext import format_time_ms, parse_time_text
 from corvid.operators import inventory as I
 from corvid.operators.apply_requests import apply_requests
 from corvid.plans import inventory_jobs as J
+from corvid.sinks.files import write_text_lines
 from corvid.sources.requests import parse_gpu_requests, parse_rack_requests
 from tests.helpers import duck, norm_rows, rows, same_bag
 from tests.sequential_model import apply_sequentially
@@ -67,7 +70,24 @@ def test_gpu_request_walkthrough(spark):
     assert abs(rack["produced"] - 7.042732) < 1e-4 and rack["currentHour"] == t0
 
 
-def test_documents_and_report_at(spark):
+def _written_document(racks, gpus, scratch):
+    """The bytes of all written files in order."""
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    write_text_lines(I.setup_document_lines(I.rack_documents(racks, gpus)), "line", path, separator="}")
+    return "".join(open(f, encoding="utf-8", newline="").read() for f in sorted(glob.glob(f"{path}/part-*")))
+
+
+def test_text_after_a_body_is_rejected(spark):
+    # Made-up bodies: only the first and the last are one JSON object and nothing else.
+    bodies = ['{"id":"a","rackId":"a"}', '{"id":"a","rackId":"a"} trailing', '{"id":"a","rackId":"a"}]', '{"id":"a","rackId":"a"}}',
+              '{"id":"a","rackId":"a"},{"id":"b","rackId":"b"}', ' {"id":"a","rackId":"a"}\n']
+    for endpoint, parse in (("/api/setup", parse_rack_requests), ("/api/racks", parse_gpu_requests)):
+        log = spark.createDataFrame([(i, None, endpoint, b) for i, b in enumerate(bodies)], REQ_SCHEMA)
+        errors = {r["seq"]: r["error"] for r in parse(log).collect()}
+        assert [errors[i] for i in range(6)] == [None, *["invalid_json"] * 4, None]
+
+
+def test_documents_and_report_at(spark, scratch):
     # Made-up inventory shaped like the service's sample: three racks with 1, 2 and 0 GPUs.
     t1, t2 = 1515060605598, 1515060818522
     racks = spark.createDataFrame([("rack-1", 0.1, t1), ("rack-2", 0.3, t2), ("rack-3", 0.0, t1)], RACK_SCHEMA)
@@ -82,14 +102,10 @@ def test_documents_and_report_at(spark):
     assert [r["id"] for r in at] == ["rack-2"] and len(at[0]["gpuList"]) == 3
     with pytest.raises(ValueError):
         J.report_at(racks, gpus, "2018-01-04 10:13")
-    lines = [r["line"] for r in I.setup_document_lines(I.rack_documents(racks, gpus)).collect()]
-    import json
-
-    doc = json.loads("".join(lines))
+    doc = json.loads(_written_document(racks, gpus, scratch))
     assert list(doc) == ["profitPerGpu", "rackList"] and doc["profitPerGpu"] == 0.1235567033290863
     assert [r["id"] for r in doc["rackList"]] == ["rack-1", "rack-2", "rack-3"]
-    empty = I.setup_document_lines(I.rack_documents(racks.filter("false"), gpus))
-    assert "".join(r["line"] for r in empty.collect()) == '{"profitPerGpu":0.1235567033290863,"rackList":[]}'
+    assert _written_document(racks.filter("false"), gpus, scratch) == '{"profitPerGpu":0.1235567033290863,"rackList":[]}'
 
 
 def _state(spark, data_dir):
@@ -205,8 +221,6 @@ def test_sliced_prefix_equals_plain_window(spark):
 
 
 def test_small_slices_keep_the_log_result(spark, sf001):
-    from corvid.sources.requests import parse_gpu_requests, parse_rack_requests
-
     reqs = J._requests(spark, sf001)
     args = (J._racks(spark, sf001), J._gpus(spark, sf001), parse_rack_requests(reqs), parse_gpu_requests(reqs))
     a = apply_requests(*args)

@@ -139,3 +139,12 @@ def test_inventory_stream_batch_redone_after_crash(spark, sf001, scratch):
     batch = IJ.apply_log(spark, sf001)
     assert same_bag(rows(store.outcomes()), rows(batch.outcomes.select("seq", "endpoint", "error", "rack_id", "gpu_id")))
     assert same_bag(rows(store.racks(), 3), rows(batch.racks, 3))
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_root, scratch):
+    source, folder = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "tables")
+    for table in ("ratings", "racks", "gpus", "inventory_requests"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for job in (SJ.rating_counts_stream, SJ.ratings_ingest_stream, SJ.inventory_stream):
+        one, many = (sorted(map(str, job(spark, d).collect())) for d in (source, folder))
+        assert one and one == many
