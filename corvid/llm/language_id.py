@@ -111,7 +111,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
         "text is not null and lang is not null")
     n, seen = _document_frequencies(rows.select("text"))
     idf = np.log((1 + n) / (1 + seen)).astype(np.float32) + np.float32(0.1)
-    sizes = rows.groupBy("lang").count()
+    # One row per language, as in the model; without the hint, whole texts could be shuffled by language.
+    sizes = F.broadcast(rows.groupBy("lang").count())
     picked = rows.join(sizes, "lang").filter(
         F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) * F.col("count") < sample_per_language * 1_000_000)
 
