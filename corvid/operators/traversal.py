@@ -1,12 +1,12 @@
 """Breadth-first traversal of the directed co-appearance graph.
 
-The edge table is checkpointed once, as it is, without partitioning it by source: a hub
-node holding a large share of all edges would otherwise sit in one task whenever it is
-in the frontier.  Each round joins only the current frontier to the edges (Spark
-broadcasts a frontier of small measured size against a parallel scan of the edges, and
-otherwise shuffles both sides, where adaptive execution splits a skewed hub), removes
-nodes already visited and checkpoints the new frontier, so lineage stays one round deep
-and a lost executor costs one round's work.
+The edge table is stored once, as it is, without partitioning it by source: a hub node
+holding a large share of all edges would otherwise sit in one task whenever it is in the
+frontier.  Each round joins only the current frontier to the edges, removes nodes already
+visited and stores the new frontier, so lineage stays one round deep and a lost executor
+costs one round's work.  Frontiers are read back from Parquet and so have their true size:
+Spark broadcasts a small one against a parallel scan of the edges, and otherwise shuffles both
+sides, where adaptive execution splits a skewed hub.
 Spark's driver receives only a count or two per round.  Per-round reports are computed afterwards from the
 distances by plain aggregations.
 """
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.session import cut_lineage
+from corvid.session import stored
 
 VISITED_SCHEMA = "node_id long, distance int"
 
@@ -33,8 +33,8 @@ class Search:
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges written once to the checkpoint folder, in their input partitions."""
-    return cut_lineage(edges.select("src", "dst"))
+    """Edges written once to the shared checkpoint folder, in their input partitions."""
+    return stored(edges.select("src", "dst"), "edges")
 
 
 def expand_frontier(edges: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def breadth_first(edges: DataFrame, start: int, max_depth: int = 10, target: int
         reached = expand_frontier(e, frontier).select("node_id").distinct()
         visited = layers[0] if len(layers) == 1 else layers[0].unionByName(_union(layers[1:]))
         new = reached.join(visited, "node_id", "left_anti").withColumn("distance", F.lit(depth).cast("int"))
-        new = cut_lineage(new)
+        new = stored(new, "frontier")
         if target is not None and target != start:
             # The target is unvisited until found, so an edge reaches it exactly when
             # it is among the newly reached nodes: one job gives both figures.
