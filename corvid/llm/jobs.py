@@ -83,8 +83,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of three quarters of them."""
     docs = _table(spark, data_dir, "documents")
-    labelled = docs.select("doc_id", "text").join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    scored = score_quality(docs, train_quality_model(labelled.filter(~held_out())))
+    labels = _table(spark, data_dir, "labels").filter(~held_out())
+    scored = score_quality(docs, train_quality_model(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
                          "n_passages", "top_passage")
 

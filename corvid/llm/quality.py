@@ -109,19 +109,21 @@ def fit_quality_model(texts: list[str | None], labels: list[int], steps: int = 6
     return QualityModel(mean, scale, w)
 
 
-def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality",
-                        sample_per_label: int = 1500, seed: int = 11) -> QualityModel:
-    """Learn from rows labelled 0 or 1.
+def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                        label: str = "quality", sample_per_label: int = 1500, seed: int = 11) -> QualityModel:
+    """Learn from the documents that ``labels`` marks 0 or 1.
 
     The fit uses about ``sample_per_label`` whole documents of each label, drawn by a hash
-    of the text; this bounds what reaches the driver, whatever the size of the table.
+    of the key.  This bounds what reaches the driver, and the drawn labels are few enough to
+    be sent to the documents, whose texts are not shuffled.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, sample_per_label / max(1, sizes.get(1, 0))).otherwise(
         sample_per_label / max(1, sizes.get(0, 0)))
-    drawn = rows.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
-    sample = sorted(((r["text"] or "", r["label"]) for r in drawn.toLocalIterator()))
+    drawn = rows.filter(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
+    sample = sorted((r["text"] or "", r["label"]) for r in texts.select("text", "label").collect())
     return fit_quality_model([t for t, _ in sample], [y for _, y in sample])
 
 
