@@ -4,19 +4,12 @@
   is exact while a movie's sketch is still in its small list mode and within a few
   percent after; sketches merge in the partial aggregation.
 * Rating quantiles per movie: ``percentile_approx`` with a rank error of 1/accuracy.
-* Most-rated movies: Misra-Gries frequent-item summaries (Agarwal et al., "Mergeable
-  Summaries", PODS 2012).  Each task folds its Arrow batches into a summary of at most
-  ``counters`` entries; the summaries are merged by a grouped sum followed by one
-  subtraction of the (counters+1)-th largest total.  Estimates never exceed true counts
-  and fall short by at most N / (counters + 1).
+* Most-rated movies: a frequent-item sketch (``approx_top_k``), merged from one per task.  With
+  ``tracked`` counters over N rows an estimate is off by at most about 3.5 N / tracked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,34 +30,8 @@ def rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).select("movie_id", "rated", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
 
 
-def _summarize(counters: int):
-    """Per-task Misra-Gries folding; self-contained so Python workers need only pandas."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        cut = np.partition(counts.to_numpy(), len(counts) - counters - 1)[len(counts) - counters - 1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch["movie_id"].value_counts()
-            summary = reduce(summary.add(seen, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"movie_id": summary.index.astype("int64"), "count": summary.to_numpy(dtype="int64")})
-
-    return run
-
-
-def heavy_hitters(ratings: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
-    """Up to k movies with the largest Misra-Gries estimated row counts."""
-    partial = ratings.select("movie_id").mapInPandas(_summarize(counters), "movie_id long, count long")
-    merged = partial.groupBy("movie_id").agg(F.sum("count").alias("total"))
-    # The (counters+1)-th largest merged total: one scalar, found with a bounded top-k.
-    top = merged.orderBy(F.desc("total")).select("total").limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("total").alias("m")
-    ).first()
-    cut = top["m"] if top["n"] > counters else 0
-    est = merged.select("movie_id", (F.col("total") - F.lit(cut)).alias("count_est"))
-    return est.filter(F.col("count_est") > 0).orderBy(F.desc("count_est"), F.asc("movie_id")).limit(k)
+def heavy_hitters(ratings: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The k movies with the largest estimated row counts."""
+    top = ratings.filter("movie_id is not null").agg(F.expr(f"approx_top_k(movie_id, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("movie_id"), F.col("count").alias("count_est")).orderBy(
+        F.desc("count_est"), "movie_id")

@@ -52,5 +52,9 @@ def read_archive_lines(spark: SparkSession, path: str, member_glob: str = "*", a
 
     The file scan packs archives into tasks by size, so the bytes are never shuffled.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(path)
+    return archive_lines(spark.read.format("binaryFile").option("pathGlobFilter", archive_glob).load(path), member_glob, encoding)
+
+
+def archive_lines(archives: DataFrame, member_glob: str = "*", encoding: str = "utf-8") -> DataFrame:
+    """Lines of matching members of archives that are held as (path, content) rows."""
     return archives.select("path", "content").mapInPandas(_unzip(member_glob, encoding), LINES_SCHEMA)

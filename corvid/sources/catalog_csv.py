@@ -1,9 +1,8 @@
 """Catalogue CSV files: header ``movieId,title,genres``, RFC 4180 quoting.
 
 Records are read as text.  Records with fewer or more than three fields are dropped.
-Spark's CSV reader normally checks only the columns a query needs, so a bare count could
-include malformed records that a listing drops; turning parser column pruning off makes
-every read check whole records, so counts and listings agree.
+A quoted empty field is an empty text, an unquoted one is null, and line breaks inside quotes are
+kept as they are.
 """
 
 from __future__ import annotations
@@ -18,12 +17,15 @@ CATALOG_CSV = T.StructType([
 ])
 
 
+#: Stands for an unquoted empty field while reading, so that a quoted empty text stays a text.
+_NO_VALUE = "\x00null\x00"
+
+
 def read_csv_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Well-formed catalogue records as text; an empty unquoted field is null.
 
     ``multi_line`` allows quoted line breaks inside fields; it makes each file one task.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return (
         spark.read.schema(CATALOG_CSV)
         .option("header", "true")
@@ -34,6 +36,9 @@ def read_csv_catalog(spark: SparkSession, path: str, multi_line: bool = True) ->
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
+        .option("nullValue", _NO_VALUE)
+        .option("emptyValue", "")
+        .option("lineSep", "\n")
         .csv(path)
     )
 

@@ -9,9 +9,12 @@ from corvid.sources.graph_lines import read_text_lines
 
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
-    """(movie_id, title): invalid UTF-8 replaced, lines with fewer than two fields or a
-    non-integer id skipped, the last line of an id winning (by line_no)."""
-    fields = F.split(F.make_valid_utf8(F.col("line")), r"\|", -1)
+    """(movie_id, title): invalid UTF-8 replaced, the last line of an id winning (by line_no).
+
+    Empty fields at the end of a line don't count; lines with fewer than two fields left or a
+    non-integer id are skipped.
+    """
+    fields = F.split(F.rtrim(F.make_valid_utf8(F.col("line")), F.lit("|")), r"\|", -1)
     parsed = lines.select(
         "line_no",
         F.get(fields, 0).try_cast("long").alias("movie_id"),

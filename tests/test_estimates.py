@@ -47,12 +47,30 @@ def test_heavy_hitters_guarantees(spark, sf01):
             assert m in got
 
 
-def test_heavy_hitters_small_summary_is_exact_enough(spark):
-    data = [(1,)] * 50 + [(2,)] * 30 + [(i,) for i in range(3, 23)]
+def test_heavy_hitters_are_exact_while_few_movies_are_rated(spark):
+    # Made-up log; a null movie id is no movie.
+    data = [(1,)] * 50 + [(2,)] * 30 + [(i,) for i in range(3, 23)] + [(None,)] * 70
     df = spark.createDataFrame(data, "movie_id long").repartition(3)
-    got = dict(K.heavy_hitters(df, k=2, counters=5).collect())
-    assert set(got) == {1, 2}
-    assert 50 - len(data) / 6 <= got[1] <= 50 and 30 - len(data) / 6 <= got[2] <= 30
+    assert [tuple(r) for r in K.heavy_hitters(df, k=2).collect()] == [(1, 50), (2, 30)]
+    assert K.heavy_hitters(df.filter("false")).count() == 0
+
+
+def test_prediction_takes_large_ids(spark):
+    # Made-up ratings: users of the first half like even movies, the others odd ones.
+    big = 1 << 40
+    log = [(big + u, big * 2 + m, 4.5 if (u < 10) == (m % 2 == 0) else 1.5) for u in range(20) for m in range(12) if (u + m) % 5]
+    train = spark.createDataFrame(log, "user_id long, movie_id long, rating double")
+    asked = [(big + u, big * 2 + m) for u in range(20) for m in range(12) if not (u + m) % 5] + [(5, big * 2)]
+    got = {(u, m): p for u, m, p in M.predict_ratings(train, spark.createDataFrame(asked, "user_id long, movie_id long")).collect()}
+    assert set(got) == set(asked)
+    right = [(got[big + u, big * 2 + m] > 3) == ((u < 10) == (m % 2 == 0)) for u in range(20) for m in range(12) if not (u + m) % 5]
+    assert sum(right) >= 0.9 * len(right)
+
+
+def test_dense_ids_count_up_from_zero(spark):
+    ids = spark.range(0, 5000, 7, 5).selectExpr("id * 1000000007 as user_id")
+    got = M.dense_ids(ids.union(ids), "user_id").collect()
+    assert sorted(r["dense"] for r in got) == list(range(ids.count())) and len({r["user_id"] for r in got}) == len(got)
 
 
 def test_prediction_beats_movie_means(spark, sf01):
@@ -139,28 +157,45 @@ def test_size_bound_keeps_every_qualifying_pair(spark):
     assert pruned == full == [(1, 2, 1.0, 1.0), (1, 3, 0.5, 0.5)]
 
 
-def test_recommendations_equal_brute_force(spark):
-    # Made-up ratings and similarity pairs; pair (1, 4) fails the strength threshold.
-    current = [(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0), (2, 3, 1.0), (3, 4, 3.0), (3, 1, None)]
-    sims = [(1, 3, 0.99, 60), (2, 3, 0.98, 70), (1, 4, 0.99, 10), (3, 4, 0.995, 80), (1, 2, 0.96, 90)]
-    got = sorted(tuple(r) for r in M.recommend(
-        spark.createDataFrame(current, "user_id long, movie_id long, rating double"),
-        spark.createDataFrame(sims, "movie_a long, movie_b long, score double, strength long"),
-        0.97, 50, k=2,
-    ).collect())
-    strong = [(a, b, s) for a, b, s, n in sims if s > 0.97 and n > 50]
-    neighbours = strong + [(b, a, s) for a, b, s in strong]
-    want = []
-    for user in {u for u, _, _ in current}:
-        rated = {m: r for u, m, r in current if u == user and r is not None}
-        seen = {m for u, m, _ in current if u == user}
-        scores = {}
-        for m, c, s in neighbours:
-            if m in rated and c not in seen:
-                num, den, n = scores.get(c, (0.0, 0.0, 0))
-                scores[c] = (num + s * rated[m], den + s, n + 1)
-        ranked = sorted(((min(max(num / den, 0.5), 5.0), n, c) for c, (num, den, n) in scores.items()),
-                        key=lambda t: (-t[0], -t[1], t[2]))
-        want += [(user, c, p, n, i + 1) for i, (p, n, c) in enumerate(ranked[:2])]
-    assert [(u, m, round(p, 9), n, k) for u, m, p, n, k in got] == sorted((u, m, round(p, 9), n, k) for u, m, p, n, k in want)
-    assert want
+def test_recommendations_equal_brute_force(spark, sf001):
+    got = {}
+    for r in J.movie_recommendations(spark, sf001).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"], r["support"], r["predicted"]))
+    newest, seen = {}, {}
+    for u, m, r, at in read_table(spark, sf001, "ratings").select("user_id", "movie_id", "rating", "rated_at").collect():
+        newest[u, m] = max(newest.get((u, m), (at, False, 0.0)), (at, r is not None, r or 0.0))
+        seen.setdefault(u, set()).add(m)
+    rated, raters = {}, {}
+    for (u, m), (_, known, r) in newest.items():
+        if known:
+            rated.setdefault(u, {})[m] = r
+    means = {u: sum(r.values()) / len(r) for u, r in rated.items()}
+    for u, r in rated.items():
+        for m, x in r.items():
+            raters.setdefault(m, {})[u] = x - means[u]
+    near = {}
+    for a in raters:
+        for b in raters:
+            both = raters[a].keys() & raters[b].keys()
+            if a == b or not both or len(both) < 0.1 * min(len(raters[a]), len(raters[b])):
+                continue
+            xy, xx, yy = (sum(p[u] * q[u] for u in both) for p, q in (
+                (raters[a], raters[b]), (raters[a], raters[a]), (raters[b], raters[b])))
+            if xx and yy and xy / math.sqrt(xx) / math.sqrt(yy) >= 0.3:
+                near.setdefault(a, {})[b] = xy / math.sqrt(xx) / math.sqrt(yy)
+    want = {}
+    for u, r in rated.items():
+        sums = {}
+        for m in r:
+            for c, s in near.get(m, {}).items():
+                if c not in seen[u]:
+                    top, weight, n = sums.get(c, (0.0, 0.0, 0))
+                    sums[c] = top + s * raters[m][u], weight + s, n + 1
+        best = sorted((-round(min(max(means[u] + top / weight, 0.5), 5.0), 9), -n, c) for c, (top, weight, n) in sums.items())[:10]
+        if best:
+            want[u] = [(i, c, -n, -p) for i, (p, n, c) in enumerate(best, 1)]
+    assert want and got.keys() == want.keys()
+    for u, best in want.items():
+        ranked = sorted(got[u])
+        assert [r[:3] for r in ranked] == [r[:3] for r in best]
+        assert all(math.isclose(a[3], b[3], abs_tol=1e-6) for a, b in zip(ranked, best))
