@@ -8,7 +8,7 @@ join and the final sort only ever see catalogue-sized inputs and no task holds a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.terms import contains_any
@@ -222,3 +222,28 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     log batch by batch gives the same table as one merge of the whole log.
     """
     return latest_ratings(stored.select(*RATING_COLUMNS).unionByName(batch.select(*RATING_COLUMNS)))
+
+
+def monthly_charts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per UTC month and movie rated in it: its rows, its place by them, its place in the month before
+    and its rows so far.
+
+    The log is counted per month and movie first; the rankings see one row for each.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86_400).cast("int"))
+    counts = ratings.groupBy(F.trunc(day, "month").alias("month"), "movie_id").agg(F.count("*").alias("count_ratings"))
+    placed = counts.withColumn("place", F.row_number().over(Window.partitionBy("month").orderBy(F.desc("count_ratings"), "movie_id")))
+    history = Window.partitionBy("movie_id").orderBy("month")
+    follows = F.lag("month").over(history) == F.add_months("month", -1)
+    charted = placed.select("*", F.when(follows, F.lag("place").over(history)).alias("previous_place"),
+                            F.sum("count_ratings").over(history).alias("total_ratings"))
+    return attach_titles(charted, titles).select("month", "movie_id", "title", "count_ratings", "place", "previous_place", "total_ratings")
+
+
+def genre_top_movies(movies_in_order: DataFrame, ratings: DataFrame, titles: DataFrame, k: int = 10, min_raters: int = 50) -> DataFrame:
+    """The k best movies of every genre by mean current rating, among those with more than ``min_raters`` raters."""
+    means = latest_ratings(ratings).filter("rating is not null").groupBy("movie_id").agg(
+        F.count("*").alias("raters"), F.avg("rating").alias("mean_rating")).filter(F.col("raters") > min_raters)
+    best = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("raters"), "movie_id")
+    top = means.join(_movie_genre_pairs(movies_in_order), "movie_id").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k)
+    return attach_titles(top, titles).select("genre", "place", "movie_id", "title", "mean_rating", "raters")

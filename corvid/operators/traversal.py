@@ -102,6 +102,14 @@ def reach_by_depth(distances: DataFrame) -> DataFrame:
     return per.select("distance", "nodes", F.sum("nodes").over(running).cast("long").alias("cumulative"))
 
 
+def require_heads(heads: DataFrame, *nodes: int) -> None:
+    """Fail unless every one of ``nodes`` heads a valid line."""
+    present = {r[0] for r in heads.filter(F.col("node_id").isin(*nodes)).select("node_id").distinct().collect()}
+    missing = [n for n in nodes if n not in present]
+    if missing:
+        raise ValueError(f"node(s) {missing} head no valid adjacency line")
+
+
 def separation(edges: DataFrame, heads: DataFrame, names: DataFrame, start: int, target: int,
                max_depth: int = 10) -> DataFrame:
     """One row: whether/how far the target is from the start, with names and hit count.
@@ -110,10 +118,7 @@ def separation(edges: DataFrame, heads: DataFrame, names: DataFrame, start: int,
     ``names`` maps node_id -> name (first listing).
     """
     spark = edges.sparkSession
-    present = {r[0] for r in heads.filter(F.col("node_id").isin(start, target)).select("node_id").distinct().collect()}
-    missing = [n for n in (start, target) if n not in present]
-    if missing:
-        raise ValueError(f"node(s) {missing} head no valid adjacency line")
+    require_heads(heads, start, target)
     e = prepare_edges(edges)
     if start == target:
         distance, hit_count = 0, 0

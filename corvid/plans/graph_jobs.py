@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import components as C
 from corvid.operators import graph as G
+from corvid.operators import graph_measures as M
 from corvid.operators import traversal as T
 from corvid.sources.graph_lines import (
     adjacency_rejects,
@@ -39,6 +40,12 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges_of(_adjacency(spark, data_dir))
 
 
+def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that heads a valid line or is listed on one; repeats kept."""
+    adjacency = _adjacency(spark, data_dir)
+    return adjacency.select("node_id").unionByName(edges_of(adjacency).select(F.col("dst").alias("node_id")))
+
+
 def hero_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _names(spark, data_dir)
 
@@ -112,10 +119,26 @@ def traversal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = _edges(spark, data_dir)
+    return C.connected_components(edges, _nodes(spark, data_dir))
+
+
+def hero_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hero's influence: high when influential heroes list them."""
+    ranked = M.influence(_edges(spark, data_dir), _nodes(spark, data_dir))
+    return ranked.join(G.first_names(_names(spark, data_dir)), "node_id", "left").select("node_id", "name", "influence")
+
+
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a hero's neighbours are neighbours of each other."""
+    return M.clustering(_edges(spark, data_dir), _nodes(spark, data_dir))
+
+
+def separation_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heroes on a shortest chain from START to TARGET."""
     adjacency = _adjacency(spark, data_dir)
-    edges = edges_of(adjacency)
-    nodes = adjacency.select("node_id").unionByName(edges.select(F.col("dst").alias("node_id")))
-    return C.connected_components(edges, nodes)
+    chain = M.shortest_chain(edges_of(adjacency), adjacency.select("node_id"), START, TARGET, MAX_DEPTH)
+    return chain.join(G.first_names(_names(spark, data_dir)), "node_id", "left").select("step", "node_id", "name").orderBy("step")
 
 
 NODE_DEGREES_SQL = """

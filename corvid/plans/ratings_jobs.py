@@ -149,3 +149,51 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.user_taste_profile(_movies(spark, data_dir, ordered=True), _ratings(spark, data_dir))
+
+
+MONTHLY_MOVIE_CHARTS_SQL = """
+WITH counts AS (
+  SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, movie_id, count(*) AS n FROM ratings GROUP BY 1, 2
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, movie_id) AS place FROM counts
+), listed AS (
+  SELECT movie_id, title, row_number() OVER () AS pos FROM movies
+), named AS (
+  SELECT movie_id, arg_max(title, pos) AS title FROM listed WHERE title <> '' GROUP BY 1
+)
+SELECT p.month, p.movie_id, named.title, p.n, p.place, b.place,
+       (SELECT sum(n) FROM counts c WHERE c.movie_id = p.movie_id AND c.month <= p.month)
+FROM placed p
+LEFT JOIN placed b ON b.movie_id = p.movie_id AND b.month = p.month - INTERVAL 1 MONTH
+LEFT JOIN named ON named.movie_id = p.movie_id
+"""
+
+
+def monthly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_charts(_ratings(spark, data_dir), titles(spark, data_dir))
+
+
+GENRE_TOP_MOVIES_SQL = """
+WITH listed AS (
+  SELECT *, row_number() OVER () AS pos FROM movies
+), named AS (
+  SELECT movie_id, arg_max(title, pos) AS title FROM listed WHERE title <> '' GROUP BY 1
+), last_listing AS (
+  SELECT movie_id, genres FROM listed QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY pos DESC) = 1
+), tagged AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM last_listing
+), newest AS (
+  SELECT movie_id, rating FROM ratings QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC NULLS LAST) = 1
+), means AS (
+  SELECT movie_id, count(rating) AS raters, avg(rating) AS mean_rating FROM newest GROUP BY 1 HAVING count(rating) > 50
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, raters DESC, movie_id) AS place
+  FROM means JOIN tagged USING (movie_id) WHERE genre NOT IN ('', '(no genres listed)')
+)
+SELECT genre, place, movie_id, title, mean_rating, raters FROM ranked LEFT JOIN named USING (movie_id) WHERE place <= 10
+"""
+
+
+def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.genre_top_movies(_movies(spark, data_dir, ordered=True), _ratings(spark, data_dir), titles(spark, data_dir))

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.functions.terms import split_terms
@@ -157,3 +158,19 @@ def test_user_taste_profile_matches_sql(spark, table_dir):
         FROM read_parquet('{r}') r JOIN mg USING (movie_id) WHERE r.rating IS NOT NULL GROUP BY 1, 2""").fetchall()
     got = rows(J.user_taste_profile(spark, table_dir))
     assert got and same_bag(got, norm_rows(want))
+
+
+@pytest.mark.parametrize("name", ["MONTHLY_MOVIE_CHARTS", "GENRE_TOP_MOVIES"])
+def test_charts_match_sql(spark, table_dir, name):
+    got = rows(getattr(J, name.lower())(spark, table_dir))
+    assert same_bag(got, norm_rows(duck(table_dir, getattr(J, name + "_SQL"))))
+
+
+def test_months_are_those_of_utc(spark):
+    # Made-up log around a month's end and a month without ratings.
+    log = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP'2020-01-31 23:59:59Z'), (1L, TIMESTAMP'2020-02-01 00:00:00Z'),
+        (2L, TIMESTAMP'2020-02-03 00:00:00Z'), (2L, TIMESTAMP'2020-02-04 00:00:00Z'), (1L, TIMESTAMP'2020-04-01 00:00:00Z') AS t(movie_id, rated_at)""")
+    got = R.monthly_charts(log, spark.createDataFrame([(1, "A")], "movie_id long, title string")).orderBy("month", "place").collect()
+    assert [(str(r[0]), *r[1:]) for r in got] == [
+        ("2020-01-01", 1, "A", 1, 1, None, 1), ("2020-02-01", 2, None, 2, 1, None, 2), ("2020-02-01", 1, "A", 1, 2, 1, 2),
+        ("2020-04-01", 1, "A", 1, 1, None, 3)]
