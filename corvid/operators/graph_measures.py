@@ -9,34 +9,30 @@ from corvid.operators.traversal import breadth_first, prepare_edges, require_hea
 from corvid.session import stored
 
 
-def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, tolerance: float = 1e-5,
-              max_rounds: int = 200) -> DataFrame:
+def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, tolerance: float = 1e-4,
+              check_every: int = 4, max_rounds: int = 200) -> DataFrame:
     """(node_id, influence): PageRank over (src, dst) entries, where repeats count each time.
 
     A node passes on its influence in equal parts to its entries, one without entries to all
-    nodes.  Rounds end when no value changes by more than ``tolerance`` of itself.  A node's
-    incoming parts are added up before the shuffle, so a hub doesn't fill one task.
+    nodes.  What all nodes get alike only scales the result, so the rounds leave it out and the
+    sum is set to 1 at the end.  They end when ``check_every`` of them change no value by more than
+    ``tolerance`` of itself.  Parts are added up before the shuffle, so a hub doesn't fill one task.
     """
-    entries = edges.groupBy("src").agg(F.count("*").alias("entries"))
-    shares = stored(edges.groupBy("src", "dst").agg(F.count("*").alias("times")).join(stored(entries, "entry-counts"), "src").select(
-        "src", "dst", (F.col("times") / F.col("entries")).alias("share")), "influence-shares")
-    ids = stored(nodes.select("node_id").distinct(), "nodes")
-    n = max(1, ids.count())
-    lists = shares.select(F.col("src").alias("node_id")).distinct().withColumn("lists", F.lit(True))
-    ranks = stored(ids.join(lists, "node_id", "left").select(
-        "node_id", F.coalesce("lists", F.lit(False)).alias("lists"), F.lit(1.0 / n).alias("influence")), "influence")
-    for _ in range(max_rounds):
-        idle = ranks.agg(F.coalesce(F.sum(F.when(~F.col("lists"), F.col("influence"))), F.lit(0.0))).first()[0]
-        passed = ranks.join(shares, ranks["node_id"] == shares["src"]).select(
-            F.col("dst").alias("node_id"), F.lit(None).cast("boolean").alias("lists"), F.lit(None).cast("double").alias("before"),
-            (F.col("influence") * F.col("share")).alias("part"))
-        own = ranks.select("node_id", "lists", F.col("influence").alias("before"), F.lit(0.0).alias("part"))
-        ranks = stored(own.unionByName(passed).groupBy("node_id").agg(
-            F.max("lists").alias("lists"), F.max("before").alias("before"),
-            ((1 - follow) / n + follow * (F.sum("part") + idle / n)).alias("influence")), "influence")
-        change = ranks.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
-        if change is None or change <= tolerance:
-            return ranks.select("node_id", "influence")
+    entries = stored(edges.groupBy("src").agg(F.count("*").alias("entries")), "entry-counts")
+    shares = stored(edges.groupBy("src", "dst").agg(F.count("*").alias("times")).join(entries, "src").select(
+        "src", "dst", (follow * F.col("times") / F.col("entries")).alias("share")), "influence-shares")
+    base = stored(nodes.select("node_id").distinct().withColumn("weight", F.lit(1.0)), "nodes")
+    # Starting from the sum that all nodes together will have saves most of the rounds.
+    ranks = checked = base.withColumn("weight", F.col("weight") / (1 - follow))
+    for step in range(1, max_rounds + 1):
+        passed = ranks.join(shares, ranks["node_id"] == shares["src"]).select(F.col("dst").alias("node_id"), F.col("weight") * F.col("share"))
+        ranks = stored(base.union(passed).groupBy("node_id").agg(F.sum("weight").alias("weight")), "influence")
+        if step % check_every == 0:
+            before = checked.withColumnRenamed("weight", "before")
+            change, total = ranks.join(before, "node_id").agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("weight")), F.sum("weight")).first()
+            if change is None or change <= tolerance:
+                return ranks.select("node_id", (F.col("weight") / F.lit(total)).alias("influence"))
+            checked = ranks
     raise RuntimeError("influence did not converge")
 
 
