@@ -16,18 +16,31 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 _PIECES = re.compile(r"\s*\S+|\s+")
-_LETTERS_THEN_MARKS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-^`{-~]+)")
+#: Without the dotted capital I, whose lower case ends in a mark that joins those after it.
+_LETTERS_THEN_MARKS = re.compile(r"( ?[^\W\d_\u0130]+)([!-/:-@\[-^`{-~]+)")
 _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
-def _byte_letters() -> dict[int, int]:
-    """Byte-level BPE writes printable Latin-1 bytes as themselves and the others from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in printable)
-    return {byte: 256 + n for n, byte in enumerate(others)}
+class _ByteLetters(dict):
+    """Maps code points to the letters that byte-level BPE writes for their UTF-8 bytes.
+
+    Printable Latin-1 bytes stand for themselves and the others for characters from U+0100 on.
+    """
+
+    def __init__(self):
+        super().__init__()
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = iter(range(256, 512))
+        self.letters = [chr(b if b in printable else next(others)) for b in range(256)]
+
+    def __missing__(self, code: int) -> str:
+        self[code] = written = "".join(self.letters[b] for b in chr(code).encode())
+        return written
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = _ByteLetters()
+#: Below this character, composing and lower-casing a word is the same as ``str.lower``.
+_SIMPLE_CASE = "\u0130"
 
 
 class TextEncoder(dict):
@@ -52,10 +65,10 @@ class TextEncoder(dict):
     def _word(self, piece: str) -> bytes:
         """Ids of a piece that is one run of letters after at most one space."""
         if self.normalizer:
-            piece = piece.lower() if piece.isascii() else self.normalizer.normalize_str(piece)
+            piece = piece.lower() if max(piece) < _SIMPLE_CASE else self.normalizer.normalize_str(piece)
             if not piece.isalpha():
                 return self._direct(piece)
-        letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        letters = piece.replace(" ", _BYTE_LETTERS[32]) if piece.isascii() else piece.translate(_BYTE_LETTERS)
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
@@ -65,6 +78,8 @@ class TextEncoder(dict):
             ids = self._word(piece)
         elif parts := _LETTERS_THEN_MARKS.fullmatch(piece):
             ids = self[parts[1]] + self[parts[2]]
+        elif piece[0] == "\n" and piece[1:].isalpha():
+            ids = self["\n"] + self[piece[1:]]
         else:
             ids = self._direct(piece)
         self[piece] = ids

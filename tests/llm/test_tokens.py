@@ -16,7 +16,7 @@ from corvid.llm.tokens import TextEncoder
 
 # Made-up texts with unusual white space, marks, scripts and special tokens.
 ODD = [None, "", "  ", "a  b", " x\u00a0 b.\n\n c", "a\x1cb", "it's <|endoftext|> A", "ΑΣ ΣΑΣ.", "a\u0301 \u0301b", "don't 12 3.4",
-       "日本 語", "🙂🙂 🙂", "İstanbul ﬁ", "word, word. " * 9000, "nostops " * 6000]
+       "日本 語", "🙂🙂 🙂", "İstanbul ﬁ", "1İ' éÉ\nÉtat µ", "word, word. " * 9000, "nostops " * 6000]
 
 
 def _vocabulary(name):
