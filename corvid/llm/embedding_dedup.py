@@ -3,8 +3,8 @@
 Each half of the unit vectors has its own codebook, and the product of both codebooks is a grid
 of cells (Babenko and Lempitsky, "The Inverted Multi-Index", 2012).  A vector lies in one cell
 and visits the cells nearest to it, in the order of the multi-sequence algorithm, until the
-target recall is reached; how many cells that takes is measured with probe vectors against all
-rows.  Every vector met there is verified by its exact cosine.
+target recall is reached.  How many cells that takes is measured on pairs made at exactly the least
+cosine that links, which exist however rare near copies are.  Every vector met is verified by its exact cosine.
 
 Equal vectors are merged first.  Cells are compared as blocks by matrix products, and a task
 returns a link count and the smallest partner of each vector, never the pairs.
@@ -28,6 +28,10 @@ from corvid.operators.components import connected_components
 from corvid.session import stored
 
 
+#: Whole numbers, so that keys stay exact where it is joined to other results.
+_NO_LINKS = pd.DataFrame({"node": [], "links": [], "partner": []}, dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """Two codebooks, and how many cells a vector visits."""
@@ -42,10 +46,8 @@ class MultiIndex:
         Only pairs of the i-th and j-th nearest codewords with ``i * j <= visits`` can be among
         them, which is the region that the multi-sequence traversal walks through.
         """
-        half = self.first.shape[1]
         ranked = []
-        for book, part in ((self.first, unit[:, :half]), (self.second, unit[:, half:])):
-            d = (book ** 2).sum(axis=1) - 2 * part @ book.T + (part ** 2).sum(axis=1, keepdims=True)
+        for d in self._distances(unit):
             near = np.argsort(d, axis=1, kind="stable")[:, :visits]
             ranked.append((near, np.take_along_axis(d, near, axis=1)))
         (a, da), (b, db) = ranked
@@ -53,6 +55,19 @@ class MultiIndex:
         order = np.argsort(da[:, i] + db[:, j], axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(a[:, i] * len(self.second) + b[:, j], order, axis=1)
 
+    def nearer_cells(self, unit: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """For every row how many cells of the grid are nearer to it than ``cell``."""
+        first, second = self._distances(unit)
+        rows = np.arange(len(unit))
+        limit = first[rows, cell // len(self.second)] + second[rows, cell % len(self.second)] - 1e-9
+        return np.array([np.searchsorted(np.sort(b), t - a).sum() for a, b, t in zip(first, second, limit)])
+
+    def _distances(self, unit: np.ndarray) -> list[np.ndarray]:
+        """Squared distances of both halves of every row to the codewords."""
+        half = self.first.shape[1]
+        return [(book ** 2).sum(axis=1) - 2 * part @ book.T + (part ** 2).sum(axis=1, keepdims=True)
+                for book, part in ((self.first, unit[:, :half]), (self.second, unit[:, half:]))]
+
 
 def _unit(vectors: pd.Series, dims: int) -> np.ndarray:
     m = as_matrix(vectors, dims)
@@ -69,12 +84,21 @@ def _codebook(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 12)
     return c
 
 
+def _partners(x: np.ndarray, like: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """For every row of ``x`` a unit vector at exactly ``cosine``, moved in a direction in which the rows of ``like`` spread."""
+    # The small even part gives a direction where all rows lie on one line.
+    away = rng.normal(size=(len(x), len(like))) @ like / np.sqrt(len(like)) + 1e-3 * rng.normal(size=x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return cosine * x + np.sqrt(max(0.0, 1 - cosine ** 2)) * away
+
+
 def build_multi_index(vectors: DataFrame, rows: int, dims: int, min_cosine: float, target_recall: float,
-                      cell_rows: int, sample_rows: int = 20_000, probes: int = 256) -> MultiIndex:
+                      cell_rows: int, sample_rows: int = 20_000, pairs: int = 4096) -> MultiIndex:
     """Fit codebooks on about ``sample_rows`` vectors, then find how many cells must be visited.
 
-    ``vectors`` has (node, vector).  The depth is the smallest at which ``probes`` vectors find
-    ``target_recall`` of their neighbours among all rows, on average.
+    ``vectors`` has (node, vector).  The depth is the smallest at which ``target_recall`` of
+    ``pairs`` sampled vectors and their made partners meet, by a visit from either side.
     """
     draw = F.pmod(F.xxhash64("node"), F.lit(1_000_003)) / 1_000_003.0
     sample = vectors.filter(draw < sample_rows / max(1, rows)).toPandas().sort_values("node")
@@ -84,38 +108,36 @@ def build_multi_index(vectors: DataFrame, rows: int, dims: int, min_cosine: floa
     k = int(np.clip(np.sqrt(rows / cell_rows), 1, min(1024, len(np.unique(x, axis=0)))))
     half = dims - dims // 2
     index = MultiIndex(_codebook(x[:, :half], k, rng), _codebook(x[:, half:], k, rng))
-    asked, ids = x[:probes], sample["node"].to_numpy()[:probes]
-    grid = index.cells(asked, k * k)
-    place = np.argsort(grid, axis=1)
+    depths = []
+    for _ in range(0, pairs, 512):
+        one = x[rng.integers(0, len(x), 512)]
+        other = _partners(one, x[rng.integers(0, len(x), 1024)], min_cosine, rng)
+        depths.append(1 + np.minimum(index.nearer_cells(one, index.cells(other, 1)[:, 0]),
+                                     index.nearer_cells(other, index.cells(one, 1)[:, 0])))
+    return MultiIndex(index.first, index.second, int(np.quantile(np.concatenate(depths), target_recall, method="higher")))
 
-    def found(batches):
-        for batch in batches:
-            y = _unit(batch["vector"], dims)
-            q, r = np.nonzero((asked @ y.T >= min_cosine) & (ids[:, None] != batch["node"].to_numpy()))
-            at = pd.DataFrame({"probe": q, "place": place[q, index.cells(y, 1)[r, 0]]})
-            yield at.groupby(["probe", "place"]).size().rename("n").reset_index()
-
-    seen = vectors.mapInPandas(found, "probe long, place long, n long").groupBy("probe", "place").agg(
-        F.sum("n").alias("n")).toPandas()
-    if not len(seen):
-        return MultiIndex(index.first, index.second, min(4, k * k))
-    recall = np.zeros(int(seen["place"].max()) + 1)
-    np.add.at(recall, seen["place"], seen["n"] / seen.groupby("probe")["n"].transform("sum"))
-    depth = int(np.searchsorted(np.cumsum(recall) / seen["probe"].nunique(), target_recall)) + 2
-    return MultiIndex(index.first, index.second, min(depth, k * k))
-
-
-def _compare(group: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
-    """Links between the vectors of one block of a cell and one block of its visitors."""
+
+def _compare(group: pd.DataFrame, dims: int, min_cosine: float, step: int) -> pd.DataFrame:
+    """Links between the vectors of one block of a cell and one block of its visitors, ``step`` visitors at a time."""
     inside, visits = group[group["visitor"] == 0], group[group["visitor"] == 1]
+    found = [_NO_LINKS]
+    if len(inside):
+        unit = _unit(inside["vector"], dims)
+        found += [_links(inside, unit, visits.iloc[i:i + step], dims, min_cosine) for i in range(0, len(visits), step)]
+    return pd.concat(found)
+
+
+def _links(inside: pd.DataFrame, unit: np.ndarray, visits: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
+    linked = (_unit(visits["vector"], dims) @ unit.T >= min_cosine) & (visits["node"].to_numpy()[:, None] != inside["node"].to_numpy())
+    some_p, some_m = linked.any(axis=1), linked.any(axis=0)
+    linked, visits, inside = linked[some_p][:, some_m], visits[some_p], inside[some_m]
+    if not len(visits):
+        return _NO_LINKS
     m, p = inside["node"].to_numpy(), visits["node"].to_numpy()
-    if not len(m) or not len(p):
-        return pd.DataFrame({"node": [], "links": [], "partner": []})
-    linked = (_unit(visits["vector"], dims) @ _unit(inside["vector"], dims).T >= min_cosine) & (p[:, None] != m)
-    back = np.array([np.isin(c, own) for c, own in zip([visits["home"].to_numpy()] * len(m), inside["cells"])]).T
+    # A member that visits the visitor's own cell counts the link there.
+    back = np.array([np.isin(visits["home"].to_numpy(), own) for own in inside["cells"]]).T
     links_p = linked @ inside["copies"].to_numpy()
     links_m = visits["copies"].to_numpy() @ (linked & ~back)
-    nodes, links = np.concatenate([p, m]), np.concatenate([links_p, links_m])
     low_p, low_m, top = p.copy(), m.copy(), np.iinfo(np.int64).max
     while True:
         new_p = np.minimum(low_p, np.where(linked, low_m, top).min(axis=1))
@@ -123,16 +145,18 @@ def _compare(group: pd.DataFrame, dims: int, min_cosine: float) -> pd.DataFrame:
         if (new_p == low_p).all() and (new_m == low_m).all():
             break
         low_p, low_m = new_p, new_m
-    out = pd.DataFrame({"node": nodes, "links": links, "partner": np.concatenate([low_p, low_m])})
+    out = pd.DataFrame({"node": np.concatenate([p, m]), "links": np.concatenate([links_p, links_m]),
+                        "partner": np.concatenate([low_p, low_m])})
     return out[(out["links"] > 0) | (out["partner"] != out["node"])]
 
 
 def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", min_cosine: float = 0.9,
-                           target_recall: float = 0.995, cell_rows: int = 64, block_rows: int = 512) -> DataFrame:
+                           target_recall: float = 0.995, cell_rows: int = 1024, block_rows: int = 2048) -> DataFrame:
     """(key, n_links, component_id, kept) for every row.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest key
-    reachable over links, and ``kept`` marks the row that has it.
+    reachable over links, and ``kept`` marks the row that has it.  A vector is sent to every cell
+    it visits, which costs as much as hundreds of comparisons, so cells are large.
     """
     table = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     usable = is_finite("vector") & F.exists("vector", lambda x: x != 0)
@@ -156,7 +180,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     both = member.unionByName(visitor)
     sizes = stored(both.groupBy("cell").agg(
         F.ceil(F.sum(1 - F.col("visitor")) / block_rows).cast("int").alias("members"),
-        F.ceil(F.sum("visitor") / block_rows).cast("int").alias("visitors")).filter("members > 0"), "cell-sizes")
+        F.ceil(F.sum("visitor") / (8 * block_rows)).cast("int").alias("visitors")).filter("members > 0"), "cell-sizes")
     mine, others = (F.when(F.col("visitor") == 0, F.col(a)).otherwise(F.col(b))
                     for a, b in (("members", "visitors"), ("visitors", "members")))
     dealt = (both.join(sizes, "cell")
@@ -166,7 +190,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
                  F.struct(F.col("other").alias("own"), F.col("own").alias("other")))))
     found = stored(dealt.select("cell", "block", "visitor", "node", "vector", "copies", "home", "cells")
                    .groupBy("cell", "block")
-                   .applyInPandas(lambda g: _compare(g, dims, min_cosine), "node long, links long, partner long"),
+                   .applyInPandas(lambda g: _compare(g, dims, min_cosine, block_rows), "node long, links long, partner long"),
                    "vector-links")
     components = connected_components(found.filter("partner <> node").select(F.col("node").alias("src"), F.col("partner").alias("dst")),
                                       classes.select(F.col("node").alias("node_id")))

@@ -56,6 +56,19 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(_frame(spark, [])).count() == 0
 
 
+def test_rare_copies_are_found_in_a_large_grid(spark):
+    # Made-up vectors without any neighbour, but for 150 pairs at a cosine of 0.91.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away = rng.normal(size=(150, 64))
+    away -= (away * x[-150:]).sum(axis=1)[:, None] * x[-150:]
+    near = 0.91 * x[-150:] + np.sqrt(1 - 0.91 ** 2) * away / np.linalg.norm(away, axis=1)[:, None]
+    frame = _frame(spark, [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, near]))])
+    links = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(frame, cell_rows=16).collect()}
+    assert sum(links[6000 + i] for i in range(150)) >= 0.97 * 150
+
+
 def test_url_rules_and_reputation(spark):
     r = random.Random(2)
     # Made-up pages: half of each host's pages lie under /bad or /good, which rules judge.
