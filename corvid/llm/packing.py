@@ -6,7 +6,8 @@ least sum of padding and truncation penalties.  The best predecessor of a cut is
 within one sequence length before it, which a monotone queue keeps at hand, so the work is linear
 in the number of possible cuts.  Lengths that are a power of two need no padding.
 
-Null and empty texts are the end id alone.  Repeated rows are packed one after the other.  An
+Null and empty texts are the end id alone.  Repeated rows are packed like any others, next to each other
+where the order is that of the keys.  An
 empty table gives an empty result.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.llm.tokens import text_encoder
@@ -102,10 +103,11 @@ def pack(docs: Iterator[tuple[int, np.ndarray]], is_end: np.ndarray, length: int
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int = 4096, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", order: list[Column] | None = None) -> DataFrame:
     """(key, start, length, ids, doc_tokens, sequence_id, offset): one row per piece of a document.
 
     ``start`` is the piece's place in its document and ``offset`` its place in the sequence.
+    Documents are packed in the order of the columns ``order``, or else of their keys.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,6 +135,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
         if rows:
             yield block(rows)
 
-    return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key")
-            .sortWithinPartitions("key", "text").mapInArrow(
+    places = {f"place{i}": c for i, c in enumerate(order or [])}
+    return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), *[c.alias(name) for name, c in places.items()])
+            .repartitionByRange(*places or ["key"]).sortWithinPartitions(*places, "key", "text").select("key", "text").mapInArrow(
                 run, f"`{key}` long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

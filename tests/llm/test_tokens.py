@@ -75,6 +75,16 @@ def test_pieces_cover_every_token_once(spark):
     assert pack_documents(docs.filter("false"), _vocabulary("word_bpe_49k.json"), end_id=2).count() == 0
 
 
+def test_mixed_documents_are_packed_in_sending_order(spark, scratch):
+    r = random.Random(11)
+    rows = [(i, " ".join(r.choices(["one", "two.", "Three"], k=r.randint(1, 50))), r.choice("abc")) for i in range(500)]
+    mixed = corpus_pipeline.weighted_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    sent = [x["doc_id"] for x in mixed.collect()]
+    mixed.write.parquet(f"{scratch}/mixed")
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(f"{scratch}/mixed"), "").orderBy("sequence_id", "offset").collect()
+    assert len(set(sent)) < len(sent) and [p["doc_id"] for p in pieces if p["start"] == 0] == sent
+
+
 def test_cuts_are_the_cheapest():
     r = random.Random(8)
     for _ in range(30):
