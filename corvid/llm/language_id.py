@@ -4,8 +4,8 @@ A text becomes counts of its hashed letter 1- to 3-grams (anything between lette
 damped by a logarithm, weighted by inverse document frequency and scaled to length one.  Every language has several centroids
 (spherical k-means over a sample of its texts), so that registers of one language need not share
 a centre.  A text gets the language of the centroid with the highest cosine, and is rejected
-when even that one is too far away.  A text of few letters has low cosines in any language, so the
-limit falls with the root of its length.
+when even that one is too far away.  How far is learned for every language and text length: known
+texts are compared with centroids fitted without them, and the limit lies a little below all but the most unlike hundredth.
 
 Null texts and texts without a letter get ``und``, score 0, and are rejected.  Empty training
 data gives a model that answers ``und`` to everything.  Rows are judged one by one, so repeated
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 #: Letters among the first 65,536 code points; rarer scripts beyond them count as letters.
 _LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)] + [True])
-#: Texts of fewer letters than this are rejected only at a greater distance.
-FULL_LENGTH = 200
+#: Text lengths for which limits are learned; between them limits are interpolated.
+LENGTHS = 16 << np.arange(11)
+#: Room under the cosines of known texts for new ones that are a little less alike.
+MARGIN = 0.9
 BITS = 12
 BUCKETS = 1 << BITS
 UNKNOWN = "und"
@@ -35,11 +37,19 @@ _BLOCK = 256
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each, length one), their languages, and the weight of every bucket."""
+    """Centroids (one row each, length one), their languages, the weight of every bucket, and the
+    least cosine to each centroid that is accepted at each of ``LENGTHS``."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    limits: np.ndarray
+
+    def least_cosines(self, nearest: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The limits of texts by their nearest centroids and lengths; under the first length they fall with its root."""
+        at = np.log2(np.maximum(length, 1))
+        limits = np.array([np.interp(x, np.log2(LENGTHS), self.limits[j]) for x, j in zip(at, nearest)])
+        return limits * np.sqrt(np.minimum(1, length / LENGTHS[0]))
 
 
 def has_letter(text: str | None) -> bool:
@@ -99,13 +109,33 @@ def _kmeans(x: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return c
 
 
+def _least_cosines(texts: list[str], idf: np.ndarray, clusters: int, unlike: float) -> np.ndarray:
+    """For each of ``LENGTHS`` ``MARGIN`` times the cosine that a share ``unlike`` of a language's texts, cut to that length, stays below.
+
+    Each half of the texts is compared with centroids of the other half.  Lengths that fewer than
+    a quarter of the texts reach have the limit of the length before.
+    """
+    halves = [texts[::2], texts[1::2] or texts]
+    centroids = [_kmeans(_vectors(half, idf)[0], clusters) for half in halves[::-1]]
+    limits = []
+    for n in LENGTHS:
+        cut = [[t[:n] for t in half if (len(t) >= n or n == LENGTHS[0]) and has_letter(t[:n])] for half in halves]
+        if limits and 4 * sum(map(len, cut)) < len(texts):
+            limits.append(limits[-1])
+            continue
+        cosines = [(_vectors(part, idf)[0] @ c.T).max(axis=1) for part, c in zip(cut, centroids) if part]
+        limits.append(MARGIN * float(np.quantile(np.concatenate(cosines), unlike)) if cosines else 0.0)
+    return np.array(limits, np.float32)
+
+
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", clusters: int = 6,
-                         sample_per_language: int = 400, seed: int = 7) -> LanguageModel:
+                         sample_per_language: int = 400, seed: int = 7, unlike: float = 0.01) -> LanguageModel:
     """Learn centroids from rows whose language is known.
 
     Document frequencies cover every labelled row.  The centroids of a language are fitted on
     about ``sample_per_language`` of its texts, drawn by a hash of the text; only the
-    centroids, ``clusters`` rows per language, come back to the driver.
+    centroids, ``clusters`` rows per language, come back to the driver.  ``unlike`` is the share of a
+    language's own texts that need not lie within its limits.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
         "text is not null and lang is not null")
@@ -119,21 +149,23 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         texts = sorted(t for t in group["text"] if has_letter(t))
         c = _kmeans(_vectors(texts, idf)[0], clusters) if texts else np.zeros((0, BUCKETS), np.float32)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(c.astype(np.float32))})
+        # Copies of one text would otherwise set the limits alone.
+        limits = _least_cosines(sorted(set(texts)), idf, clusters, unlike) if texts else None
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(c.astype(np.float32)), "limits": [limits] * len(c)})
 
     fitted = (picked.select("lang", "text").groupBy("lang")
-              .applyInPandas(fit, "lang string, centroid array<float>").toPandas()
+              .applyInPandas(fit, "lang string, centroid array<float>, limits array<float>").toPandas()
               .sort_values("lang", kind="stable"))
     centroids = np.stack(fitted["centroid"]) if len(fitted) else np.zeros((0, BUCKETS), np.float32)
-    return LanguageModel(list(fitted["lang"]), centroids.astype(np.float32), idf)
+    limits = np.stack(fitted["limits"]) if len(fitted) else np.zeros((0, len(LENGTHS)), np.float32)
+    return LanguageModel(list(fitted["lang"]), centroids.astype(np.float32), idf, limits)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
-                      min_similarity: float = 0.1) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lang_pred, score, rejected) for every row; ``score`` is the best cosine.
 
     ``rejected`` marks texts without letters and those whose nearest centroid has a cosine
-    below ``min_similarity`` (less for short texts); they keep the name of the nearest language.
+    below the limit learned for its language and the text's length; they keep the name of the nearest language.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -151,7 +183,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
                 best = cosines.argmax(axis=1)
                 langs[part] = [m.languages[j] for j in best]
                 scores[part] = np.clip(cosines[np.arange(len(part)), best], 0, 1)
-                rejected[part] = scores[part] < min_similarity * np.sqrt(np.minimum(1, length / FULL_LENGTH))
+                rejected[part] = scores[part] < m.least_cosines(best, length)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores), pa.array(rejected)],
                                   names=[key, "lang_pred", "score", "rejected"])
 
