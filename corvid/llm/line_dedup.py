@@ -1,8 +1,9 @@
 """Removes lines that repeat, exactly or with one character edited, across a whole corpus.
 
 A line goes when an equal line, or one within an edit distance of one (a character inserted,
-deleted or replaced), occurs earlier; documents are ordered by key, lines by position.  Blank lines and
-lines shorter than ``min_chars`` carry structure (brackets, list marks) and always stay.
+deleted or replaced), occurs earlier; documents are ordered by key, lines by position.  Lines shorter than
+``min_chars`` only go when they repeat exactly, since one edit makes another word of them; those without
+a letter or digit, like blank lines, brackets and list marks, carry structure and always stay.
 
 Lines within one edit share a deletion variant: the text without one character.  Emitting every
 variant of every line would cost the square of its length, so the place of the edit is narrowed
@@ -83,12 +84,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     # The hash of the text is taken below the generator, once for each document.
     lines = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.split(text, "\n", -1).alias("lines")).select(
         "doc", "version", F.posexplode("lines").alias("line_no", "line"))
-    counts = F.length(F.trim("line")) >= min_chars
+    long = F.length(F.trim("line")) >= min_chars
+    counts = long | F.col("line").rlike(r"[\p{L}\p{N}]")
     marks = stored(lines.select(
         "doc", "version", "line_no", F.when(counts, F.xxhash64("line")).alias("a"), F.when(counts, F.xxhash64("line", F.lit(1))).alias("b")), "line-marks")
     place = F.struct("doc", "version", "line_no")
     firsts = stored(marks.filter("a is not null").groupBy("a", "b").agg(F.min(place).alias("first")), "distinct-lines")
-    halves = _contexts(lines.filter(counts).select(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b"), "line"),
+    halves = _contexts(lines.filter(long).select(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit(1)).alias("b"), "line"),
                        lambda g: F.ceil(g / 2))
     suspects = halves.join(stored(_shared(halves, "ctx"), "shared-halves"), "ctx", "left_semi").select("a", "b").distinct()
     wanted = firsts.join(suspects, ["a", "b"]).select("a", "b", "first", "first.*")
