@@ -11,7 +11,8 @@ inside tasks, a large one in pairs of blocks, and a task reports each fingerprin
 partner instead of all pairs.
 
 Null texts and texts without a word have fingerprint zero and are linked like any other.
-Repeated rows share a fingerprint and a component.  An empty table gives an empty result.
+Repeated rows share a fingerprint and a component.  Rows with a null key are linked too; a component of
+nothing else has a null id.  Different texts under one key are linked only if they are alike.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -98,7 +99,8 @@ def link_fingerprints(marked: DataFrame, key: str = "doc_id", radius: int = 3, b
     Buckets of more than ``block_rows`` fingerprints are cut into blocks, and every pair of
     blocks is compared by one task.
     """
-    classes = stored(marked.groupBy("fp").agg(F.min(key).cast("long").alias("node")), "fingerprints")
+    # Keys may be null or repeated, so fingerprints themselves are the nodes.
+    classes = stored(marked.groupBy("fp").agg(F.min(key).alias("first")).withColumn("node", F.col("fp")), "fingerprints")
     tables = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("bucket"))
                        for i, m in enumerate(covering_masks(radius))])
     keyed = classes.select("node", "fp", F.inline(tables))
@@ -126,8 +128,10 @@ def link_fingerprints(marked: DataFrame, key: str = "doc_id", radius: int = 3, b
     edges = (pairs.select("group", "node", "fp").repartition("group").sortWithinPartitions("group")
              .mapInArrow(compare, "src long, dst long").distinct())
     components = connected_components(edges, classes.select(F.col("node").alias("node_id")))
-    return stored(classes.join(components, classes["node"] == components["node_id"]).select("fp", "component_id"),
-                  "fingerprint-components")
+    grouped = stored(classes.join(components, classes["node"] == components["node_id"]).select(
+        "fp", "first", F.col("component_id").alias("component")), "fingerprint-components")
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    return grouped.join(named, "component").select("fp", "component_id")
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
