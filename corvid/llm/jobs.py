@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.collocations import mine_collocations
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.exact_topk import build_index, search
 from corvid.llm.host_reputation import Rule, judge_urls
@@ -104,3 +105,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, their text without lines that occur earlier in the corpus."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together most, for each language."""
+    return mine_collocations(_table(spark, data_dir, "documents"), max_words=3, min_count=10, absorb_share=0.5, top=2000)
