@@ -1,8 +1,8 @@
-"""Measures over the whole co-appearance graph: influence, clustering and shortest chains."""
+"""Measures over the whole co-appearance graph: influence, clustering, cores and shortest chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.traversal import breadth_first, prepare_edges, require_heads
@@ -36,30 +36,66 @@ def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, toleranc
     raise RuntimeError("influence did not converge")
 
 
-def clustering(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node_id, neighbors, triangles, clustering) of every node; direction, repeats and self-loops don't matter.
+def undirected_links(edges: DataFrame) -> DataFrame:
+    """(u, v) with u < v of every linked pair; direction, repeats and self-loops don't matter."""
+    return edges.filter("src <> dst").select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
+
+
+def triangles(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """(a, b, c) of every three nodes that are all linked, once each.
 
     Every link points from the node with fewer links to the one with more.  A triangle then has
     one node that points at both others, and even a hub points at few nodes (at most the root of
     twice the number of links), so no node forms all pairs of its neighbours.
     """
-    links = stored(edges.filter("src <> dst").select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct(), "links")
-    degrees = stored(links.select(F.explode(F.array("u", "v")).alias("node_id")).groupBy("node_id").agg(
-        F.count("*").alias("neighbors")), "degrees")
     u, v = (degrees.select(F.col("node_id").alias(end), F.struct("neighbors", "node_id").alias(f"of_{end}")) for end in ("u", "v"))
     low, high = F.least("of_u", "of_v"), F.greatest("of_u", "of_v")
     pointed = stored(links.join(u, "u").join(v, "v").select(low["node_id"].alias("a"), high["node_id"].alias("b"), high.alias("place")),
                      "pointed-links")
     second = pointed.select("a", F.col("b").alias("c"), F.col("place").alias("further"))
     closing = pointed.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    triangles = (pointed.join(second, "a").filter("place < further").select("a", "b", "c").join(closing, ["b", "c"])
-                 .select(F.explode(F.array("a", "b", "c")).alias("node_id")).groupBy("node_id").agg(F.count("*").alias("triangles")))
+    return pointed.join(second, "a").filter("place < further").select("a", "b", "c").join(closing, ["b", "c"])
+
+
+def link_counts(links: DataFrame) -> DataFrame:
+    """(node_id, neighbors) of every node with a link."""
+    return links.select(F.explode(F.array("u", "v")).alias("node_id")).groupBy("node_id").agg(F.count("*").alias("neighbors"))
+
+
+def clustering(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node_id, neighbors, triangles, clustering) of every node; direction, repeats and self-loops don't matter."""
+    links = stored(undirected_links(edges), "links")
+    degrees = stored(link_counts(links), "degrees")
+    closed = triangles(links, degrees).select(F.explode(F.array("a", "b", "c")).alias("node_id")).groupBy("node_id").agg(F.count("*").alias("triangles"))
     pairs = F.col("neighbors") * (F.col("neighbors") - 1) / 2
-    return (nodes.select("node_id").distinct().join(degrees, "node_id", "left").join(triangles, "node_id", "left")
+    return (nodes.select("node_id").distinct().join(degrees, "node_id", "left").join(closed, "node_id", "left")
             .na.fill(0, ["neighbors", "triangles"])
             .select("node_id", "neighbors", "triangles", F.when(F.col("neighbors") > 1, F.col("triangles") / pairs).alias("clustering")))
 
 
+def core_numbers(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """(node_id, core): the greatest k such that the node lies in a group whose members are each linked to k others of it.
+
+    Every node starts from its number of links, an upper bound.  In each round it takes the greatest h for which
+    h of its neighbours have at least h, until no value changes (Lü et al., 2016).  A node's neighbours are
+    first counted per value, so a hub adds few rows to its window.
+    """
+    links = stored(undirected_links(edges), "links")
+    both = stored(links.union(links.select("v", "u")), "links-both-ways")
+    cores = stored(link_counts(links).select("node_id", F.col("neighbors").alias("core")), "core-bounds")
+    for _ in range(max_rounds):
+        # More than the node's own bound never helps it, so greater values count as that.
+        of_v = cores.select(F.col("node_id").alias("v"), F.col("core").alias("of_v"))
+        own = cores.select(F.col("node_id").alias("u"), F.col("core").alias("of_u"))
+        values = both.join(of_v, "v").join(own, "u").groupBy("u", "of_u", F.least("of_u", "of_v").alias("value")).agg(F.count("*").alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("value")))
+        bounds = stored(values.withColumn("h", F.least("value", at_least)).groupBy("u").agg(F.max("h").alias("core"), F.first("of_u").alias("before")), "core-bounds")
+        cores = bounds.select(F.col("u").alias("node_id"), "core")
+        if bounds.filter("core < before").isEmpty():
+            return nodes.select("node_id").distinct().join(cores, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    raise RuntimeError("core numbers did not converge")
+
+
 def shortest_chain(edges: DataFrame, heads: DataFrame, start: int, target: int, max_depth: int = 10) -> DataFrame:
     """(step, node_id): a shortest chain of edges from ``start`` to ``target``, both included.
 

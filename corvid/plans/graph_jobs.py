@@ -9,6 +9,7 @@ from corvid.operators import components as C
 from corvid.operators import graph as G
 from corvid.operators import graph_measures as M
 from corvid.operators import traversal as T
+from corvid.operators.communities import communities
 from corvid.sources.graph_lines import (
     adjacency_rejects,
     edges_of,
@@ -134,6 +135,16 @@ def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.clustering(_edges(spark, data_dir), _nodes(spark, data_dir))
 
 
+def hero_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each hero sits in a group whose members all appear with many others of it."""
+    return M.core_numbers(_edges(spark, data_dir), _nodes(spark, data_dir))
+
+
+def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circle of every hero: heroes who mostly appear with each other."""
+    return communities(_edges(spark, data_dir), _nodes(spark, data_dir))
+
+
 def separation_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heroes on a shortest chain from START to TARGET."""
     adjacency = _adjacency(spark, data_dir)

@@ -34,9 +34,12 @@ def _num(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def apply_sequentially(racks, gpus, requests):
+def apply_sequentially(racks, gpus, requests, states=None):
     """racks: {id: [produced, hour]}, gpus: list of [id, rackId, produced, installedAt];
-    requests: (seq, now_ms, endpoint, body) distinct by seq.  Returns outcomes by seq."""
+    requests: (seq, now_ms, endpoint, body) distinct by seq.  Returns outcomes by seq.
+
+    ``states``, a list, receives (seq, rack id, produced, hour, its GPUs) of every stored rack and after each applied request.
+    """
     racks = {k: list(v) for k, v in racks.items()}
     gpus = [list(g) for g in gpus]
     outcomes = {}
@@ -44,6 +47,12 @@ def apply_sequentially(racks, gpus, requests):
     def total(rid):
         return np.float32(sum(float(g[2]) for g in gpus if g[1] == rid))
 
+    def note(seq, rid):
+        if states is not None:
+            states.append((seq, rid, float(racks[rid][0]), racks[rid][1], sum(g[1] == rid for g in gpus)))
+
+    for rid in racks:
+        note(None, rid)
     for seq, now, endpoint, body in sorted(requests):
         o = _obj(body)
         if endpoint == "/api/setup":
@@ -57,6 +66,7 @@ def apply_sequentially(racks, gpus, requests):
             else:
                 racks[rid] = [total(rid), now]
             outcomes[seq] = (None, rid, None)
+            note(seq, rid)
         else:
             if o is None or not isinstance(o.get("rackId"), str):
                 outcomes[seq] = ("invalid_json", None, None)
@@ -88,4 +98,5 @@ def apply_sequentially(racks, gpus, requests):
             gpus.append([gid, rid, p, at])
             racks[rid] = [total(rid), hour]
             outcomes[seq] = (None, rid, gid)
+            note(seq, rid)
     return racks, gpus, outcomes
