@@ -9,8 +9,8 @@ cosine that links, which exist however rare near copies are.  Every vector met i
 Equal vectors are merged first.  Cells are compared as blocks by matrix products, and a task
 returns a link count and the smallest partner of each vector, never the pairs.
 
-Vectors that are null, zero, or hold null or non-finite components link with nothing and keep
-their own component.  Missing trailing components count as zero.  Repeated rows link with each
+Vectors that are null, zero, have no id, or hold null or non-finite components link with nothing and keep
+their own component, which is null without an id.  Missing trailing components count as zero.  Repeated rows link with each
 other like any other copies; different vectors under one id share their links.  An empty table gives an empty result.
 """
 
@@ -159,7 +159,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     it visits, which costs as much as hundreds of comparisons, so cells are large.
     """
     table = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    usable = is_finite("vector") & F.exists("vector", lambda x: x != 0)
+    usable = F.col("id").isNotNull() & is_finite("vector") & F.exists("vector", lambda x: x != 0)
     classes = stored(table.filter(usable).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
                      "distinct-vectors")
     kind = rows.schema[vector].dataType.simpleString()
@@ -200,4 +200,4 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     judged = table.filter(usable).join(verdicts, "vector").select("id", "n_links", "component_id")
     alone = table.filter(~usable).select("id", F.lit(0).cast("long"), "id")
     return judged.union(alone).select(F.col("id").alias(key), "n_links", "component_id",
-                                      (F.col("id") == F.col("component_id")).alias("kept"))
+                                      F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -7,7 +7,7 @@ carry-save adders, which gives the scores of all rows of the block as bitmaps ag
 rows are then picked from the most significant score bitmap downward, and rows that tie at the
 boundary are settled by their exact order: smaller ids first.
 
-Vectors that are null or hold null or non-finite components take no part, neither as queries
+Vectors that are null, hold null or non-finite components, or have no id take no part, neither as queries
 nor as candidates.  Missing trailing components count as zero.  A query never meets rows of its
 own id; repeated rows of another id are separate candidates.  Scores must fit a signed 64-bit
 integer.  Empty tables give an empty result.
@@ -98,7 +98,7 @@ def _quantised(vectors: pd.Series, scale: float) -> np.ndarray:
 def build_index(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", scale: float = 64.0,
                 block_rows: int = 1 << 15) -> DataFrame:
     """One row of bitmaps for about ``block_rows`` vectors, ids ascending inside each."""
-    table = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).filter(is_finite("vector"))
+    table = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).filter(is_finite("vector") & F.col("id").isNotNull())
     blocks = max(1, -(-table.count() // block_rows))
 
     def slice_block(group: pd.DataFrame) -> pd.DataFrame:
@@ -115,7 +115,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", ve
            scale: float = 64.0, batch_queries: int = 256) -> DataFrame:
     """(query_id, rank, key, score): the ``k`` best rows of the whole index for every query."""
     asked = stored(queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-                   .filter(is_finite("vector")).distinct(), "queries")
+                   .filter(is_finite("vector") & F.col("id").isNotNull()).distinct(), "queries")
     batches = max(1, -(-asked.count() // batch_queries))
     last_block = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]
     sent = asked.select("id", "vector", F.xxhash64("vector").alias("query"),

@@ -153,7 +153,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
         limits = _least_cosines(sorted(set(texts)), idf, clusters, unlike) if texts else None
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(c.astype(np.float32)), "limits": [limits] * len(c)})
 
-    fitted = (picked.select("lang", "text").groupBy("lang")
+    # A text that occurs very often would otherwise fill one language's task.
+    fitted = (picked.select("lang", "text").distinct().groupBy("lang")
               .applyInPandas(fit, "lang string, centroid array<float>, limits array<float>").toPandas()
               .sort_values("lang", kind="stable"))
     centroids = np.stack(fitted["centroid"]) if len(fitted) else np.zeros((0, BUCKETS), np.float32)

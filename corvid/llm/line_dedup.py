@@ -94,7 +94,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
                        lambda g: F.ceil(g / 2))
     suspects = halves.join(stored(_shared(halves, "ctx"), "shared-halves"), "ctx", "left_semi").select("a", "b").distinct()
     wanted = firsts.join(suspects, ["a", "b"]).select("a", "b", "first", "first.*")
-    texts = stored(lines.join(wanted, ["doc", "version", "line_no"]).select("a", "b", "first", "line").dropDuplicates(["a", "b"]), "like-lines")
+    at = wanted.select("a", "b", "first", F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("line_no").alias("_line_no"))
+    here = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")) & (F.col("line_no") == F.col("_line_no"))
+    texts = stored(lines.join(at, here).select("a", "b", "first", "line").dropDuplicates(["a", "b"]), "like-lines")
     near = _near_earlier(texts).withColumn("near", F.lit(True))
     verdicts = stored(firsts.join(near, ["a", "b"], "left").select("a", "b", "first", F.coalesce("near", F.lit(False)).alias("near")),
                       "line-verdicts")
@@ -112,5 +114,5 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     columns = [F.col(f"`{c}`") if c != text else F.when(F.col("_flags").isNull(), F.col(f"`{text}`")).otherwise(
         F.array_join(kept, "\n")).alias(text) for c in docs.columns]
     stored_flags = stored(flags, "line-flags").withColumnsRenamed({"doc": "_doc", "version": "_version"})
-    same = (F.col(f"`{key}`") == F.col("_doc")) & (F.xxhash64(text) == F.col("_version"))
+    same = F.col(f"`{key}`").eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_version"))
     return docs.join(stored_flags, same, "left").select(*columns)

@@ -71,12 +71,16 @@ class TextEncoder(dict):
         letters = piece.replace(" ", _BYTE_LETTERS[32]) if piece.isascii() else piece.translate(_BYTE_LETTERS)
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
+    def _stays_letters(self, word: str) -> bool:
+        """False for a word that the vocabulary's normalizer ends in a combining mark, which joins the marks after it."""
+        return not self.normalizer or max(word) < _SIMPLE_CASE or self.normalizer.normalize_str(word).strip().isalpha()
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.max_pieces:
             self.clear()
         if piece.removeprefix(" ").isalpha():
             ids = self._word(piece)
-        elif parts := _LETTERS_THEN_MARKS.fullmatch(piece):
+        elif (parts := _LETTERS_THEN_MARKS.fullmatch(piece)) and self._stays_letters(parts[1]):
             ids = self[parts[1]] + self[parts[2]]
         elif piece[0] == "\n" and piece[1:].isalpha():
             ids = self["\n"] + self[piece[1:]]

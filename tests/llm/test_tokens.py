@@ -2,17 +2,20 @@
 
 import os
 import random
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from corvid.llm.mixing import cyclic_weights, mix_sources, share_budget
+from corvid.llm.mixing import cyclic_weights, mix_sources, mixed_documents, share_budget
 from corvid.llm.packing import choose_cuts, pack_documents
+from corvid.llm.simhash import fingerprint
 from corvid.llm.token_store import read_tokens, write_tokens
 from corvid.llm.tokens import TextEncoder
+from corvid.session import stored
 
 # Made-up texts with unusual white space, marks, scripts and special tokens.
 ODD = [None, "", "  ", "a  b", " x\u00a0 b.\n\n c", "a\x1cb", "it's <|endoftext|> A", "ΑΣ ΣΑΣ.", "a\u0301 \u0301b", "don't 12 3.4",
@@ -125,23 +128,72 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(docs.filter("false"), {}).count() == 0
 
 
+def test_mix_sends_the_documents_that_finish_first(spark):
+    r = random.Random(2)
+    rows = [(i, "w " * r.randint(1, 9), r.choice("aab")) for i in range(300)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"a": 2.0, "b": 1.0}, rows_per_part=40).collect()
+    sent, total = {}, 0
+    for _, _, doc, size in sorted((m["finish"] + turn * m["round"], m["source"], m["doc_id"], m["size"]) for m in mixed for turn in (0, 1)):
+        total += size
+        sent[doc] = sent.get(doc, 0) + (total <= 1.5 * sum(m["size"] for m in mixed))
+    assert {m["doc_id"]: m["copies"] for m in mixed} == sent
+    for source, weight in (("a", 2.0), ("b", 1.0)):
+        own = sorted((m["finish"], m["size"]) for m in mixed if m["source"] == source)
+        assert [f for f, _ in own] == pytest.approx([sum(s for _, s in own[:i + 1]) / weight for i in range(len(own))])
+
+
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None, "one two", "a"), (None, "three", "a"), (None, None, "a"), (5, "four", "a"), (5, "five six", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, mixed_documents(docs, {"a": 1.0}, budget_share=2).collect())) == sorted(
+        str(r) for r in docs.filter("text is not null").collect() for _ in (0, 1))
+
+
 def test_budget_left_over_is_shared_again():
-    targets, _ = share_budget({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 200, 2)
-    assert targets == {"a": 20.0, "b": 120.0, "c": 60.0}
+    assert share_budget({"a": 10, "b": 100, "c": 100}, {"a": 5, "b": 2, "c": 1}, 200, 2) == {"a": 20.0, "b": 120.0, "c": 60.0}
 
 
-def test_pipeline_stages(spark):
+def test_pipeline_stages(spark, scratch):
     # Made-up documents: an exact copy, a repeated row, texts without letters, a repeated line.
     r = random.Random(10)
     rows = [(i, " ".join(r.choices("the of and to in is that for it was with his".split(), k=60)), "en", r.choice("ab"), 0) for i in range(60)]
     rows += [(100, rows[0][1], "en", "a", 0), rows[1], (101, None, None, None, None), (102, "12 34", "en", "a", 5), (103, "", "en", "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     for frame in (docs, docs.filter("false")):
+        frame.write.mode("overwrite").parquet(f"{scratch}/documents.parquet")
         for name, stage in corpus_pipeline.STAGES:
-            result = stage(spark, frame, "")
+            result = stage(spark, frame, scratch)
             assert name == "packing" or result.columns == docs.columns
             ids = {x["doc_id"] for x in result.select("doc_id").distinct().collect()}
             if frame is docs:
                 assert ids == set(range(60)) | ({100} if name == "language" else set()) or name not in ("language", "line dedup", "near copies")
                 assert name != "near copies" or result.count() == 60
             frame = result
+
+
+def test_pipeline_removes_near_copies_of_many_lines(spark, scratch):
+    # Made-up documents of 40 lines; every near copy has two words changed in two of them, and some documents have no id.
+    r = random.Random(11)
+    words = ["".join(r.choices("etaoinsrh", k=r.randint(2, 9))) for _ in range(3000)]
+    lines = lambda: [" ".join(r.choices(words, k=12)) for _ in range(40)]
+    rows, near = [], []
+    for i in range(30):
+        text = lines()
+        changed = [f"{x} {r.choice(words)} changed" if n in (7, 25) else x for n, x in enumerate(text)]
+        rows += [(i, "\n".join(text)), (100 + i, "\n".join(changed))]
+        near.append((fingerprint(rows[-1][1]) ^ fingerprint(rows[-2][1])).bit_count() <= 3)
+    rows += [(None, "\n".join(lines())) for _ in range(5)]
+    docs = spark.createDataFrame([(*row, "en", "a", 0) for row in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stored(stage(spark, docs, scratch), "stage")
+    kept = Counter(x["doc_id"] for x in docs.select("doc_id").collect())
+    assert sum(near) > 10 and kept[None] == 5 and all(kept[i] == 1 for i in range(30))
+    assert [kept[100 + i] == 0 for i in range(30)] == near
+
+
+def test_letters_that_end_in_a_mark_are_encoded_with_the_marks_after_them():
+    plain, encoder = Tokenizer.from_file(_vocabulary("word_bpe_49k.json")), TextEncoder(_vocabulary("word_bpe_49k.json"), False)
+    letters = [c for c in map(chr, [*range(0x80, 0xD800), *range(0xF900, 0xFB50)]) if c.isalpha()]
+    texts = [f"a{c}." for c in letters if unicodedata.normalize("NFKC", c) != c or unicodedata.normalize("NFD", c) != c]
+    assert [np.frombuffer(encoder.ids(t), "<u4").tolist() for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]

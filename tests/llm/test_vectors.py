@@ -86,3 +86,15 @@ def test_url_rules_and_reputation(spark):
         assert got[i]["verdict"] == ("block" if "spam" in url else "allow")
     assert got[5]["verdict"] == "allow"
     assert judge_urls(pages.filter("false"), rules).count() == 0
+
+
+def test_vectors_without_an_id_harm_no_others(spark):
+    r = np.random.default_rng(6)
+    rows = [(i, r.normal(size=8).tolist()) for i in range(40)]
+    rows += [(40, rows[0][1]), (None, rows[0][1]), (None, [9.0] * 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    some = vectors.filter("vec_id is not null")
+    assert sorted(search(build_index(vectors), vectors, k=5).collect()) == sorted(search(build_index(some), some, k=5).collect())
+    judged = near_duplicate_vectors(vectors)
+    assert sorted(judged.filter("vec_id is not null").collect()) == sorted(near_duplicate_vectors(some).collect())
+    assert [tuple(x) for x in judged.filter("vec_id is null").collect()] == [(None, 0, None, True)] * 2
