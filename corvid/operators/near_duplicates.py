@@ -1,98 +1,78 @@
-"""Near-duplicate rating profiles by MinHash and locality-sensitive hashing.
+"""Near-duplicate rating profiles: all pairs of movies whose sets of raters are alike, without comparing all pairs.
 
 A movie's profile is the set of users who rated it.  Movies with equal profiles are merged into
-one first, by two order-free hashes over their raters.  The MinHash signature of a profile is the
-minimum of ``num_hashes`` seeded hashes over its raters: a plain per-movie ``min`` aggregate,
-computed partially on the map side, so a blockbuster's audience is never gathered in one place.
-Signatures are cut into ``bands`` bands; profiles that agree in all values of a band become
-candidates.  Each candidate pair gets the share of equal signature positions (an unbiased estimate
-of the Jaccard similarity of the two audiences) and is then verified exactly by joining the two
-audiences, so reported similarities are exact.  Every movie of a profile takes part in its pairs.
+one first, by two order-free hashes over their raters.  The others are found by a set-similarity join with
+prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).  Users are ordered from those in few profiles to those
+in many.  Two sets with a Jaccard index of at least t share so much that one of their common members stands
+among the first (1 - t) n + 1 of each set of n.  So only these first members are joined, which are the users
+that few other profiles hold.  Pairs whose sizes rule the index out are dropped, and the rest are verified exactly.
+
+Where a set's first part ends is found from its number of members at each place of the order, so that no task has
+to sort a blockbuster's audience.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.session import stored
 
-NUM_HASHES = 64
-BANDS = 16
 MIN_SIMILARITY = 0.5
+#: Users in equally many profiles are dealt into this many places of the order.
+PLACES_PER_COUNT = 64
 
 
-def minhash_signatures(ratings: DataFrame, num_hashes: int = NUM_HASHES) -> DataFrame:
-    """(movie_id, profile, sig array<long>); movies with the same raters have the same ``profile``,
-    the smallest of their ids."""
-    raters = ratings.select("movie_id", "user_id").distinct()
-    mins = [F.min(F.xxhash64(F.lit(i), "user_id")).alias(f"h{i}") for i in range(num_hashes)]
+def rating_profiles(audience: DataFrame) -> DataFrame:
+    """(movie_id, profile, n) from distinct (movie_id, user_id); movies with the same raters have the same ``profile``, the smallest of their ids."""
     mixed = [F.bit_xor(F.xxhash64(F.lit(-i), "user_id")).alias(f"x{i}") for i in (1, 2)]
-    signed = stored(raters.groupBy("movie_id").agg(*mins, *mixed, F.count("*").alias("n")).select(
-        "movie_id", "n", "x1", "x2", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig")), "signatures")
+    signed = stored(audience.groupBy("movie_id").agg(*mixed, F.count("*").alias("n")), "audience-hashes")
     profiles = stored(signed.groupBy("n", "x1", "x2").agg(F.min("movie_id").alias("profile")), "profiles")
-    return signed.join(profiles, ["n", "x1", "x2"]).select("movie_id", "profile", "sig")
-
-
-def near_duplicate_movies(ratings: DataFrame, num_hashes: int = NUM_HASHES, bands: int = BANDS,
-                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(movie_a, movie_b, similarity, estimate) with movie_a < movie_b, for every pair that shares
-    a bucket.  ``similarity`` is the exact Jaccard index of the two sets of raters, ``estimate``
-    the MinHash one."""
-    rows_per_band = num_hashes // bands
-    signed = stored(minhash_signatures(ratings, num_hashes), "profile-signatures")
-    sigs = signed.filter("movie_id = profile").select("movie_id", "sig")
-    banded = sigs.select(
-        "movie_id",
-        F.posexplode(F.array(*[
-            F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)
-        ])).alias("band", "bucket"),
-    )
-    links = (
-        banded.withColumnRenamed("movie_id", "movie_a").join(banded.withColumnRenamed("movie_id", "movie_b"), ["band", "bucket"])
-        .filter("movie_a < movie_b").select("movie_a", "movie_b").distinct()
-    )
-    a = sigs.select(F.col("movie_id").alias("movie_a"), F.col("sig").alias("sig_a"))
-    b = sigs.select(F.col("movie_id").alias("movie_b"), F.col("sig").alias("sig_b"))
-    agree = F.aggregate(
-        F.zip_with("sig_a", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = links.join(a, "movie_a").join(b, "movie_b").select(
-        "movie_a", "movie_b", (agree / F.lit(float(num_hashes))).alias("estimate")
-    )
-    found = _verified(ratings, scored, min_similarity).filter(F.col("similarity") >= min_similarity)
-    equal = signed.select(F.col("profile").alias("a"), F.col("profile").alias("b"), F.lit(1.0).alias("similarity"), F.lit(1.0).alias("estimate")).distinct()
-    pairs = equal.unionByName(found.withColumnsRenamed({"movie_a": "a", "movie_b": "b"}))
-    first, second = (signed.select(F.col("profile").alias(p), F.col("movie_id").alias(m)) for p, m in (("a", "x"), ("b", "y")))
-    return (pairs.join(first, "a").join(second, "b").filter((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
-            .select(F.least("x", "y").alias("movie_a"), F.greatest("x", "y").alias("movie_b"), "similarity", "estimate"))
-
-
-def _verified(ratings: DataFrame, candidates: DataFrame, min_similarity: float = 0.0) -> DataFrame:
-    """Exact Jaccard index of the audiences of each candidate pair.
-
-    The index never exceeds min(na, nb) / max(na, nb), so pairs whose audience sizes
-    already rule out ``min_similarity`` are dropped before any audience is joined.
-    """
-    audience = ratings.select("movie_id", "user_id").distinct()
-    sizes = audience.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    na = sizes.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("na"))
-    nb = sizes.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("nb"))
-    sized = candidates.join(na, "movie_a").join(nb, "movie_b").filter(
-        F.least("na", "nb") >= F.lit(min_similarity) * F.greatest("na", "nb")
-    )
-    a_users = sized.select("movie_a", "movie_b").join(
-        audience.withColumnRenamed("movie_id", "movie_a"), "movie_a"
-    )
-    shared = a_users.join(audience.withColumnRenamed("movie_id", "movie_b"), ["movie_b", "user_id"]).groupBy(
-        "movie_a", "movie_b"
-    ).agg(F.count(F.lit(1)).alias("shared"))
-    return (
-        sized.join(shared, ["movie_a", "movie_b"], "left")
-        .select(
-            "movie_a",
-            "movie_b",
-            (F.coalesce("shared", F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce("shared", F.lit(0)))).alias("similarity"),
-            "estimate",
-        )
-    )
+    return signed.join(profiles, ["n", "x1", "x2"]).select("movie_id", "profile", "n")
+
+
+def _first_members(members: DataFrame, min_similarity: float) -> DataFrame:
+    """(profile, user_id, n) for the members of (profile, user_id, n) that a partner can share first."""
+    spread = stored(members.groupBy("user_id").agg(F.count("*").alias("profiles")).filter("profiles > 1"), "profiles-per-user")
+    # A user in one profile is shared with no other, but takes a place among the first ones.
+    placed = members.join(spread, "user_id", "left").withColumn(
+        "place", F.coalesce(F.col("profiles") * PLACES_PER_COUNT + F.pmod(F.xxhash64("user_id"), F.lit(PLACES_PER_COUNT)), F.lit(0)))
+    placed = stored(placed.select("profile", "user_id", "n", "place"), "placed-raters")
+    needed = F.col("n") - F.ceil(F.lit(min_similarity) * F.col("n") - 1e-9) + 1
+    so_far = F.sum("members").over(Window.partitionBy("profile").orderBy("place"))
+    ends = stored(placed.groupBy("profile", "n", "place").agg(F.count("*").alias("members")).withColumn("so_far", so_far)
+                  .filter(F.col("so_far") >= needed).groupBy("profile").agg(F.min("place").alias("end")), "profile-ends")
+    return placed.filter("place > 0").join(ends, "profile").filter("place <= end").select("profile", "user_id", "n")
+
+
+def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b, na, nb) with a < b for every pair of profiles that may be alike enough."""
+    first = stored(_first_members(members, min_similarity), "first-raters")
+    a, b = (first.select("user_id", F.col("profile").alias(p), F.col("n").alias(n)) for p, n in (("a", "na"), ("b", "nb")))
+    alike = F.least("na", "nb") >= F.lit(min_similarity) * F.greatest("na", "nb") - 1e-9
+    return a.join(b, "user_id").filter((F.col("a") < F.col("b")) & alike).select("a", "b", "na", "nb").distinct()
+
+
+def _verified(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(a, b, similarity): the exact Jaccard index of each candidate pair; the smaller set is looked up in the other."""
+    a_first = F.col("na") <= F.col("nb")
+    pairs = stored(candidates.select("a", "b", "na", "nb", F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("small"),
+                                     F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("large")), "like-profiles")
+    of_small, of_large = (members.select(F.col("profile").alias(side), "user_id") for side in ("small", "large"))
+    shared = pairs.join(of_small, "small").join(of_large, ["large", "user_id"]).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared"))
+    return shared.select("a", "b", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("similarity"))
+
+
+def near_duplicate_movies(ratings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(movie_a, movie_b, similarity) with movie_a < movie_b, for every pair whose sets of raters have a Jaccard index of at least ``min_similarity``."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    audience = stored(ratings.select("movie_id", "user_id").distinct(), "audiences")
+    profiles = stored(rating_profiles(audience), "movie-profiles")
+    members = stored(audience.join(profiles.filter("movie_id = profile").select("movie_id", "profile", "n"), "movie_id").select("profile", "user_id", "n"),
+                     "profile-members")
+    found = _verified(members, _candidates(members, min_similarity)).filter(F.col("similarity") >= min_similarity)
+    equal = profiles.select(F.col("profile").alias("a"), F.col("profile").alias("b"), F.lit(1.0).alias("similarity")).distinct()
+    first, second = (profiles.select(F.col("profile").alias(p), F.col("movie_id").alias(m)) for p, m in (("a", "x"), ("b", "y")))
+    return (equal.unionByName(found).join(first, "a").join(second, "b").filter((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("movie_a"), F.greatest("x", "y").alias("movie_b"), "similarity"))

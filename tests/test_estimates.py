@@ -1,5 +1,7 @@
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import near_duplicates as N
@@ -110,27 +112,47 @@ def test_equal_audiences_are_all_paired(spark):
         (1, 2, 1.0), (1, 3, 1.0), (1, 4, 0.99), (2, 3, 1.0), (2, 4, 0.99), (3, 4, 0.99)]
 
 
+def _alike(sets, at_least):
+    """All pairs of sets by comparison of those that share a member."""
+    holders = {}
+    for m, users in sets.items():
+        for u in users:
+            holders.setdefault(u, set()).add(m)
+    near = {m: {x for u in users for x in holders[u] if x > m} for m, users in sets.items()}
+    index = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    return {(a, b): pytest.approx(index(a, b)) for a, others in near.items() for b in others if index(a, b) >= at_least}
+
+
+def _pairs(df):
+    rows = df.collect()
+    found = {(r["movie_a"], r["movie_b"]): r["similarity"] for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
 def test_near_duplicates_exact_and_complete(spark, sf01):
-    ratings = read_table(spark, sf01, "ratings")
     sets = {}
-    for u, m in ratings.select("user_id", "movie_id").collect():
+    for u, m in read_table(spark, sf01, "ratings").select("user_id", "movie_id").collect():
         sets.setdefault(m, set()).add(u)
-    got = J.approx_similar_movies(spark, sf01).collect()
-    linked = {}
-    for r in got:
-        a, b = sets[r["movie_a"]], sets[r["movie_b"]]
-        assert abs(len(a & b) / len(a | b) - r["similarity"]) < 1e-9 and r["similarity"] >= 0.5
-        linked.setdefault(r["movie_a"], set()).add(r["movie_b"])
-    movies = sorted(sets)
-    by_user = {}
-    for m, us in sets.items():
-        for u in us:
-            by_user.setdefault(u, set()).add(m)
-    # Every exactly identical pair of audiences must be found (same bucket in every band).
-    for m in movies:
-        for other in set().union(*(by_user[u] for u in sets[m])):
-            if other > m and sets[other] == sets[m]:
-                assert other in linked[m]
+    want = _alike(sets, 0.5)
+    assert want and _pairs(J.approx_similar_movies(spark, sf01)) == want
+
+
+@pytest.mark.parametrize("at_least", [0.3, 0.5, 0.8, 1.0])
+def test_every_pair_at_the_threshold_is_found(spark, at_least):
+    # Made-up audiences: pairs that share exactly half of their union, others drawn around that, and one that all users belong to.
+    r, sets = random.Random(7), {}
+    for i in range(0, 300, 2):
+        k = r.randint(1, 12)
+        users = r.sample(range(600), 4 * k)
+        sets[i], sets[i + 1] = set(users[:3 * k]), set(users[k:])
+    for i in range(300, 400):
+        sets[i] = set(r.sample(sorted(sets[i - 300]), r.randint(1, len(sets[i - 300])))) | set(r.sample(range(600), r.randint(0, 3)))
+    sets[500] = set(range(600))
+    log = spark.createDataFrame([(u, m) for m, users in sets.items() for u in users for _ in range(1 + (u + m) % 2)], "user_id long, movie_id long")
+    want = _alike(sets, at_least)
+    assert sum(v == 0.5 for v in want.values()) >= 150 or at_least > 0.5
+    assert _pairs(N.near_duplicate_movies(log, at_least)) == want
 
 
 def test_recommendations_are_unseen_and_ranked(spark, sf01):
@@ -144,17 +166,13 @@ def test_recommendations_are_unseen_and_ranked(spark, sf01):
     assert not math.isnan(recs.agg(F.avg("predicted")).first()[0] or 0.0)
 
 
-def test_size_bound_keeps_every_qualifying_pair(spark):
+def test_sizes_that_rule_a_pair_out_keep_the_others(spark):
     # Made-up audiences: 1 and 2 are equal; 3 holds 1's raters plus as many again, so its
     # Jaccard index with 1 is exactly 0.5 (the bound); 4 is four times 1's size.
     rows = [(u, 1) for u in range(10)] + [(u, 2) for u in range(10)] + [(u, 3) for u in range(20)]
     rows += [(u, 4) for u in range(40)] + [(3, 4)]
-    df = spark.createDataFrame(rows, "user_id long, movie_id long")
-    cands = spark.createDataFrame([(1, 2, 1.0), (1, 3, 0.5), (1, 4, 0.2), (2, 4, 0.2)],
-                                  "movie_a long, movie_b long, estimate double")
-    pruned = sorted(tuple(r) for r in N._verified(df, cands, 0.5).filter("similarity >= 0.5").collect())
-    full = sorted(tuple(r) for r in N._verified(df, cands).filter("similarity >= 0.5").collect())
-    assert pruned == full == [(1, 2, 1.0, 1.0), (1, 3, 0.5, 0.5)]
+    got = _pairs(N.near_duplicate_movies(spark.createDataFrame(rows, "user_id long, movie_id long")))
+    assert got == {(1, 2): 1.0, (1, 3): 0.5, (2, 3): 0.5, (3, 4): 0.5}
 
 
 def test_recommendations_equal_brute_force(spark, sf001):
