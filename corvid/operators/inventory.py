@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.timetext import format_time_ms
+from corvid.session import stored
 
 # Fixed profit per GPU-hour used by the service, as a 32-bit float.
 PROFIT_PER_GPU = 0.1235567
@@ -195,9 +196,9 @@ def _first_per_key(batch: DataFrame, key: str) -> DataFrame:
     """Mark rows whose key already appeared at a smaller seq in the batch.
 
     The first seq of each key is a partial (map-side) minimum, so a key repeated very
-    often costs no more than any other key.
+    often costs no more than any other key.  They are stored, so that Spark can split such a key in the join.
     """
-    first = batch.groupBy(key).agg(F.min("seq").alias("_first_seq"))
+    first = stored(batch.groupBy(key).agg(F.min("seq").alias("_first_seq")), "first-per-key")
     return batch.join(first, key).withColumn("_dup", F.col("seq") > F.col("_first_seq")).drop("_first_seq")
 
 

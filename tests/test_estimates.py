@@ -69,6 +69,11 @@ def test_prediction_takes_large_ids(spark):
     assert sum(right) >= 0.9 * len(right)
 
 
+def test_no_training_rows_no_predictions(spark):
+    rows = spark.createDataFrame([(1, 2, 3.0)], "user_id long, movie_id long, rating double")
+    assert M.predict_ratings(rows.filter("false"), rows).count() == 0
+
+
 def test_dense_ids_count_up_from_zero(spark):
     ids = spark.range(0, 5000, 7, 5).selectExpr("id * 1000000007 as user_id")
     got = M.dense_ids(ids.union(ids), "user_id").collect()
