@@ -140,7 +140,18 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                    radius: int = 3) -> DataFrame:
-    """(key, fp, component_id) for every row; the documents of one component are near copies."""
+                    radius: int = 3, former: DataFrame | None = None, former_id: str | None = None) -> DataFrame:
+    """(key, fp, component_id) for every row; the documents of one component are near copies.
+
+    ``former`` may hold (id, text) rows with texts from before they were changed.  A row is then compared by
+    the former text of its id, which the expression ``former_id`` takes from its key; by its own if the id is null or
+    has no former text or several.  Only fingerprints are joined for that, never texts.
+    """
     marked = stored(fingerprints(docs, key, text, shingle_words), "document-fingerprints")
+    if former is not None:
+        name, before = former.columns
+        of_id = stored(fingerprints(former, name, before, shingle_words).groupBy(F.col(name).alias("_of")).agg(
+            F.count("*").alias("_texts"), F.first("fp").alias("_fp")).filter("_texts = 1"), "former-fingerprints")
+        marked = stored(marked.join(of_id, F.expr(former_id) == F.col("_of"), "left").select(key, F.coalesce("_fp", "fp").alias("fp")),
+                        "document-fingerprints")
     return marked.join(link_fingerprints(marked, key, radius), "fp").select(key, "fp", "component_id")
