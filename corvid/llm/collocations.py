@@ -77,6 +77,21 @@ def _symbol(salt: int) -> Column:
     return F.xxhash64(F.concat(F.lit(f"{salt}\t"), "lang", F.lit("\t"), "word")).bitwiseOR(F.lit(-_NAMED))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> list[tuple]:
+    """At most ``limit`` rows, those of greatest n.
+
+    A count of rows by size of n finds where to cut, so that no task sends rows that others outdo.
+    """
+    size = F.floor(8 * F.log2("n"))
+    at_least, kept = None, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        kept += row["count"]
+        if kept > limit:
+            break
+        at_least = row["size"]
+    return [] if at_least is None else [tuple(r) for r in counts.filter(size >= at_least).collect()]
+
+
 class _Ranks(dict):
     """Ranks of one language's words; a word without a rank gives its symbol."""
 
@@ -239,13 +254,13 @@ def count_phrases(rows: DataFrame, words: DataFrame, max_words: int, min_count:
     spark = rows.sparkSession
     salt = words.select("salt").first()
     found = [stored(words.filter(F.col("n") >= min_count).select(F.array("symbol").alias("phrase"), "n"), "frequent-words")]
-    head = words.orderBy(F.desc("n"), "lang", "word").limit(RANKED).select("lang", "word", "symbol").collect()
-    counter = _Counter(salt[0] if salt else 0, [tuple(r) for r in head])
+    head = sorted(_most_frequent(words.select("n", "lang", "word", "symbol"), RANKED), key=lambda r: (-r[0], r[1:]))
+    counter = _Counter(salt[0] if salt else 0, [r[1:] for r in head])
     for size in range(2, max_words + 1):
         counter.filters.append(_bit_table(found[-1]))
         if size > 2:
-            top = found[-1].orderBy(F.desc("n"), "phrase").limit(RANKED).select("phrase").collect()
-            counter.rank_phrases(np.array([r[0] for r in top], np.int64).reshape(-1, size - 1).view(np.uint64))
+            top = sorted(_most_frequent(found[-1].select("n", "phrase"), RANKED), key=lambda r: (-r[0], r[1]))
+            counter.rank_phrases(np.array([phrase for _, phrase in top], np.int64).reshape(-1, size - 1).view(np.uint64))
         sent = spark.sparkContext.broadcast(counter)
         names = [f"w{i}" for i in range(size)]
         counts = rows.mapInArrow(lambda batches, sent=sent: sent.value.of_documents(batches), ", ".join(f"{w} long" for w in [*names, "n"]))
