@@ -16,7 +16,7 @@ from corvid.sources.requests import parse_gpu_requests, parse_rack_requests
 from tests.helpers import duck, norm_rows, rows, same_bag
 from tests.sequential_model import apply_sequentially
 
-T = 1515012397212
+T = 1_714_564_805_250  # 2024-05-01T12:00:05.250Z
 REQ_SCHEMA = "seq long, received_at timestamp, endpoint string, body string"
 RACK_SCHEMA = "id string, produced float, currentHour long"
 GPU_SCHEMA = "id string, rackId string, produced float, installedAt long"
@@ -25,7 +25,7 @@ GPU_SCHEMA = "id string, rackId string, produced float, installedAt long"
 def test_time_round_trip(spark):
     df = spark.createDataFrame([(T,), (5,), (-1,), (None,)], "ms long")
     out = df.select(format_time_ms(F.col("ms")).alias("t")).select("t", parse_time_text(F.col("t")).alias("back")).collect()
-    assert out[0]["t"] == "2018-01-03T20:46:37.212Z" and out[0]["back"] == T
+    assert out[0]["t"] == "2024-05-01T12:00:05.250Z" and out[0]["back"] == T
     assert out[1]["t"] == "1970-01-01T00:00:00.005Z" and out[1]["back"] == 5
     assert out[2]["t"] == "1969-12-31T23:59:59.999Z" and out[2]["back"] == -1
     assert out[3]["t"] is None
@@ -42,32 +42,30 @@ def _requests(spark, items):
     )
 
 
-def test_gpu_request_walkthrough(spark):
-    # Made-up requests for one empty rack registered at 2018-01-04T10:10:05.598Z.
-    t0 = 1515060605598
-    racks = spark.createDataFrame([("rack-1", 9.0, t0)], RACK_SCHEMA)
+def test_gpu_requests_around_a_leap_day(spark):
+    # Made-up requests for a rack registered half an hour before the end of a leap day.
+    start, hour = 1_709_249_400_000, 3_600_000
+    racks = spark.createDataFrame([("attic", 40.0, start)], RACK_SCHEMA)
     gpus = spark.createDataFrame([], GPU_SCHEMA)
-    later = t0 + 10_000_000
     reqs = _requests(spark, [
-        (1, later, "/api/racks", '{"rackId": "rack-1", "installedAt": "2018-01-04T10:10:05.598Z"}'),
-        (2, later, "/api/racks", '{"rackId": "rack-1", "produced": 0.5, "installedAt": "2018-01-04T10:10:05.597Z"}'),
-        (3, later, "/api/racks", '{"rackId": "rack-1", "produced": 0, "installedAt": "2018-01-04T11:10:05.598Z"}'),
-        (4, later, "/api/racks", '{"rackId": "rack-1", "produced": "abc", "installedAt": "2018-01-06T15:10:48.515Z"}'),
-        (5, later, "/api/racks", '{"rackId": "rack-1", "produced": 0.5, "installedAt": "yesterday"}'),
-        (6, later, "/api/racks", '{"rackId": "rack-9", "produced": 0.5, "installedAt": "yesterday"}'),
-        (7, later, "/api/racks", "7"),
-        (7, later, "/api/racks", "7"),
+        (10, start + hour, "/api/racks", '{"rackId": "attic", "installedAt": "2024-02-29T23:29:59.999Z"}'),
+        (11, start + 26 * hour + 1, "/api/racks", '{"rackId": "attic"}'),
+        (12, start + hour, "/api/racks", '{"rackId": "attic", "produced": 1.25, "installedAt": "2024-02-29T23:30:00.000Z"}'),
+        (13, start + hour, "/api/racks", '{"rackId": "attic", "produced": null, "installedAt": "2024-03-01T00:29:59.999Z"}'),
+        (14, start + hour, "/api/racks", '{"rackId": "attic", "installedAt": "2024-02-30T00:00:00.000Z"}'),
+        (15, start + hour, "/api/racks", '{"rackId": "attic ", "produced": 2}'),
+        (16, start + hour, "/api/racks", '["attic"]'),
+        (16, start + hour, "/api/racks", '["attic"]'),
     ])
     applied = apply_requests(racks, gpus, parse_rack_requests(reqs.filter("false")), parse_gpu_requests(reqs))
-    out = {r["seq"]: r for r in applied.outcomes.collect()}
-    assert len(out) == 7
-    assert (out[1]["gpu_id"], round(float(out[1]["produced"]), 7)) == ("rack-1-gpu-0", 0.1235567)
-    assert out[2]["error"] == "before_rack_time"
-    assert (out[3]["gpu_id"], round(float(out[3]["produced"]), 6)) == ("rack-1-gpu-1", 0.247113)
-    assert (out[4]["gpu_id"], round(float(out[4]["produced"]), 5)) == ("rack-1-gpu-2", 6.67206)
-    assert out[5]["error"] == "bad_time" and out[6]["error"] == "unknown_rack" and out[7]["error"] == "invalid_json"
-    rack = applied.racks.collect()[0]
-    assert abs(rack["produced"] - 7.042732) < 1e-4 and rack["currentHour"] == t0
+    got = sorted((r["seq"], r["error"], r["gpu_id"], r["produced"]) for r in applied.outcomes.collect())
+    assert [r[:3] for r in got] == [
+        (10, "before_rack_time", None), (11, None, "attic-gpu-0"), (12, None, "attic-gpu-1"), (13, None, "attic-gpu-2"),
+        (14, "bad_time", None), (15, "unknown_rack", None), (16, "invalid_json", None)]
+    # 26 whole hours, then a given amount, then no whole hour; one more hour is always counted.
+    assert [r[3] for r in got[1:4]] == pytest.approx([27 * 0.1235567, 1.25, 0.1235567])
+    assert applied.racks.select("id", "currentHour").collect() == [("attic", start)]
+    assert applied.racks.first()["produced"] == pytest.approx(28 * 0.1235567 + 1.25)
 
 
 def _written_document(racks, gpus, scratch):
@@ -87,24 +85,24 @@ def test_text_after_a_body_is_rejected(spark):
         assert [errors[i] for i in range(6)] == [None, *["invalid_json"] * 4, None]
 
 
-def test_documents_and_report_at(spark, scratch):
-    # Made-up inventory shaped like the service's sample: three racks with 1, 2 and 0 GPUs.
-    t1, t2 = 1515060605598, 1515060818522
-    racks = spark.createDataFrame([("rack-1", 0.1, t1), ("rack-2", 0.3, t2), ("rack-3", 0.0, t1)], RACK_SCHEMA)
-    gpus = spark.createDataFrame([("rack-1-gpu-0", "rack-1", 0.1, t1), ("rack-2-gpu-0", "rack-2", 0.1, t2),
-                                  ("rack-2-gpu-1", "rack-2", 0.2, t2), ("rack-2-gpu-10", "rack-2", 0.0, t2),
-                                  ("x", "rack-7", 1.0, t1)], GPU_SCHEMA)
+def test_documents_list_gpus_by_number_and_leave_strangers_out(spark, scratch):
+    # Made-up inventory: a rack with GPUs 2, 11 and one with a foreign id, an empty one, and a GPU without a rack.
+    racks = spark.createDataFrame([("cellar", 7.5, T), ("attic", 0.0, T + 1)], RACK_SCHEMA)
+    gpus = spark.createDataFrame([("cellar-gpu-11", "cellar", 4.0, T + 60_000), ("cellar-gpu-2", "cellar", 3.0, T), ("spare", "cellar", 0.5, T),
+                                  ("garage-gpu-0", "garage", 1.0, T)], GPU_SCHEMA)
     docs = {r["id"]: r["json"] for r in I.rack_json(I.rack_documents(racks, gpus)).collect()}
-    assert docs["rack-3"] == '{"id":"rack-3","produced":0.0,"currentHour":"2018-01-04T10:10:05.598Z","gpuList":[]}'
-    assert docs["rack-2"].startswith('{"id":"rack-2","produced":0.30000001192092896,"currentHour":"2018-01-04T10:13:38.522Z","gpuList":[{"id":"rack-2-gpu-0"')
-    assert docs["rack-2"].index("rack-2-gpu-1") < docs["rack-2"].index("rack-2-gpu-10")
-    at = J.report_at(racks, gpus, "2018-01-04T10:13:38.522Z").collect()
-    assert [r["id"] for r in at] == ["rack-2"] and len(at[0]["gpuList"]) == 3
+    assert docs["attic"] == '{"id":"attic","produced":0.0,"currentHour":"2024-05-01T12:00:05.251Z","gpuList":[]}'
+    cellar = json.loads(docs["cellar"])
+    assert list(cellar) == ["id", "produced", "currentHour", "gpuList"] and cellar["produced"] == 7.5
+    listed = [g["id"] for g in cellar["gpuList"]]
+    assert sorted(listed) == ["cellar-gpu-11", "cellar-gpu-2", "spare"] and listed.index("cellar-gpu-2") < listed.index("cellar-gpu-11")
+    assert [(r["id"], len(r["gpuList"])) for r in J.report_at(racks, gpus, "2024-05-01T12:00:05.250Z").collect()] == [("cellar", 3)]
+    assert J.report_at(racks, gpus, "2024-05-01T12:00:05.249Z").count() == 0
     with pytest.raises(ValueError):
-        J.report_at(racks, gpus, "2018-01-04 10:13")
+        J.report_at(racks, gpus, "noon")
     doc = json.loads(_written_document(racks, gpus, scratch))
     assert list(doc) == ["profitPerGpu", "rackList"] and doc["profitPerGpu"] == 0.1235567033290863
-    assert [r["id"] for r in doc["rackList"]] == ["rack-1", "rack-2", "rack-3"]
+    assert [r["id"] for r in doc["rackList"]] == ["attic", "cellar"]
     assert _written_document(racks.filter("false"), gpus, scratch) == '{"profitPerGpu":0.1235567033290863,"rackList":[]}'
 
 
@@ -145,22 +143,28 @@ def test_registration_and_installation_jobs(spark, sf001):
     assert inst.filter("error is null and gpu_id is null").count() == 0
 
 
-def test_append_update_refresh(spark):
-    racks = spark.createDataFrame([("r-1", 0.2, T), ("r-2", 0.5, T)], RACK_SCHEMA)
-    batch = spark.createDataFrame([(1, "r-3", 0.8, T), (2, "r-1", 1.0, T), (3, "r-3", 0.1, T), (4, "r-4", None, T)],
+def test_appended_racks_keep_ids_unique(spark):
+    # Made-up batch: an id that comes first without a time and then whole, one that comes twice, and one that is stored.
+    racks = spark.createDataFrame([("cellar", 7.5, T)], RACK_SCHEMA)
+    batch = spark.createDataFrame([(1, "attic", 1.0, None), (2, "attic", 2.0, T), (3, "porch", 3.0, T), (4, "porch", 4.0, T), (5, "cellar", 5.0, T), (6, None, 6.0, T)],
                                   "seq long, id string, produced float, currentHour long")
-    table, rejects = I.append_rows(racks, batch, ["id", "produced", "currentHour"], ["id", "produced", "currentHour"])
-    assert sorted(r["id"] for r in table.collect()) == ["r-1", "r-2", "r-3"]
-    assert sorted((r["seq"], r["error"]) for r in rejects.collect()) == [(2, "duplicate_id"), (3, "duplicate_id"), (4, "null_field")]
-    patches = spark.createDataFrame([(1, "r-1", 5.0, None), (2, "r-1", None, 7), (3, "r-1", 6.0, None), (4, "zz", 1.0, 1)],
+    columns = ["id", "produced", "currentHour"]
+    table, rejects = I.append_rows(racks, batch, columns, columns)
+    assert sorted(map(tuple, table.collect())) == [("attic", 2.0, T), ("cellar", 7.5, T), ("porch", 3.0, T)]
+    assert sorted((r["seq"], r["error"]) for r in rejects.collect()) == [(1, "null_field"), (4, "duplicate_id"), (5, "duplicate_id"), (6, "null_field")]
+
+
+def test_patches_and_refreshes_touch_only_what_they_name(spark):
+    racks = spark.createDataFrame([("cellar", 7.5, T), ("attic", 1.0, T), ("porch", 2.0, T)], RACK_SCHEMA)
+    # Out of order: the latest patch of a field wins, a patch without values changes nothing.
+    patches = spark.createDataFrame([(9, "cellar", None, 900), (3, "cellar", 30.0, 300), (5, "attic", None, None), (4, "garage", 1.0, 1)],
                                     "seq long, id string, produced float, currentHour long")
-    up = {r["id"]: (r["produced"], r["currentHour"]) for r in I.update_racks(racks, patches).collect()}
-    assert up == {"r-1": (6.0, 7), "r-2": (0.5, T)}
-    gpus = spark.createDataFrame([("g-1", "r-1", 0.2, T), ("g-2", "r-1", 0.5, T), ("g-3", "r-1", 0.9, T)], GPU_SCHEMA)
-    ids = spark.createDataFrame([("r-1",), ("nope",)], "id string")
-    ref = {r["id"]: (round(r["produced"], 5), r["currentHour"]) for r in I.refresh_racks(racks, gpus, ids, 42).collect()}
-    assert ref == {"r-1": (1.6, 42), "r-2": (0.5, T)}
-    assert [r["id"] for r in I.gpus_by_rack(gpus, "r-1").collect()] == ["g-1", "g-2", "g-3"]
+    assert sorted(map(tuple, I.update_racks(racks, patches).select("id", "produced", "currentHour").collect())) == [
+        ("attic", 1.0, T), ("cellar", 30.0, 900), ("porch", 2.0, T)]
+    gpus = spark.createDataFrame([("a", "cellar", 0.25, T), ("b", "cellar", 0.5, T), ("c", "porch", 8.0, T)], GPU_SCHEMA)
+    chosen = spark.createDataFrame([("cellar",), ("cellar",), ("garage",)], "id string")
+    assert sorted(map(tuple, I.refresh_racks(racks, gpus, chosen, T + 5).select("id", "produced", "currentHour").collect())) == [
+        ("attic", 1.0, T), ("cellar", 0.75, T + 5), ("porch", 2.0, T)]
 
 
 @pytest.mark.parametrize("name", ["RACK_TOTALS", "ORPHAN_GPUS", "RACK_BY_ID", "GPUS_BY_RACK", "REDELIVERED_REQUESTS",
@@ -183,11 +187,11 @@ def test_parse_rules(spark):
     ])
     racks = {r["seq"]: r for r in parse_rack_requests(reqs).collect()}
     assert (racks[1]["id"], racks[1]["produced"], racks[1]["gpu_count"], racks[1]["error"]) == ("rack-5", 0.0, 2, None)
-    assert racks[1]["currentHour"] == "2018-01-03T20:46:37.212Z"
+    assert racks[1]["currentHour"] == "2024-05-01T12:00:05.250Z"
     assert racks[2]["error"] == "invalid_json" and racks[2]["id"] is None
     assert racks[3]["gpu_count"] == 0
     g = {r["seq"]: r for r in parse_gpu_requests(reqs).collect()}
-    assert (g[4]["rackId"], g[4]["gpu_id"], g[4]["installedAt"]) == ("rack-5 ", "", "2018-01-03T20:46:37.212Z")
+    assert (g[4]["rackId"], g[4]["gpu_id"], g[4]["installedAt"]) == ("rack-5 ", "", "2024-05-01T12:00:05.250Z")
     assert g[5]["error"] == "invalid_json" and g[6]["produced"] == 100.0
 
 
@@ -196,10 +200,10 @@ def test_legacy_and_table_time_helpers(spark):
 
     df = spark.createDataFrame([(T, 1515012397005)], "a long, b long")
     legacy = format_time_columns(df, ["a", "b"], legacy=True).first()
-    assert (legacy["a"], legacy["b"]) == ("2018-01-03T20:46:37.212Z", "2018-01-03T20:46:37.05Z")
+    assert (legacy["a"], legacy["b"]) == ("2024-05-01T12:00:05.250Z", "2018-01-03T20:46:37.05Z")
     back = parse_time_columns(format_time_columns(df, ["a", "b"], legacy=True), ["a", "b"], legacy=True).first()
     assert (back["a"], back["b"], back["time_error"]) == (T, 1515012397005, None)
-    texts = spark.createDataFrame([("2018-01-03T20:46:37.212Z", "nope")], "a string, b string")
+    texts = spark.createDataFrame([("2024-05-01T12:00:05.250Z", "nope")], "a string, b string")
     row = parse_time_columns(texts, ["a", "b"]).first()
     assert (row["a"], row["b"], row["time_error"]) == (T, None, "bad_time:b")
 
