@@ -1,4 +1,6 @@
+import json
 import os
+from datetime import datetime
 
 import pytest
 
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corvid.plans import inventory_jobs as IJ
 from corvid.plans import stream_jobs as SJ
+from corvid.schemas import REQUESTS
 from corvid.sources.tables import read_table
 from corvid.streaming import rating_streams as RS
 from corvid.streaming.inventory_stream import InventoryStore, request_stream, start_inventory_stream
@@ -28,15 +31,15 @@ def _move_in(src, dst_folder, name):
     os.link(os.path.join(src, files[0]), os.path.join(dst_folder, name))
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 20])
-def test_inventory_stream_restart_equals_batch(spark, sf001, scratch, snapshot_every):
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_inventory_stream_restart_equals_batch(spark, sf001, scratch, buckets):
     reqs = read_table(spark, sf001, "inventory_requests")
     staged = os.path.join(scratch, "staged")
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     parts = _split(reqs, staged, [(0, 120), (120, 250), (250, 10**9)], "seq")
     store = InventoryStore(spark, os.path.join(scratch, "state"), read_table(spark, sf001, "racks"),
-                           read_table(spark, sf001, "gpus"), snapshot_every=snapshot_every)
+                           read_table(spark, sf001, "gpus"), buckets=buckets)
     ckpt = os.path.join(scratch, "ckpt")
     _move_in(parts[0], feed, "a.parquet")
     start_inventory_stream(request_stream(spark, feed), store, ckpt).awaitTermination()
@@ -56,7 +59,7 @@ def test_inventory_stream_restart_equals_batch(spark, sf001, scratch, snapshot_e
     assert same_bag(rows(store.gpus(), 3), rows(batch.gpus, 3))
 
 
-def test_inventory_stream_late_request_rebuilds(spark, sf001, scratch):
+def test_inventory_stream_late_requests(spark, sf001, scratch):
     reqs = read_table(spark, sf001, "inventory_requests")
     staged = os.path.join(scratch, "staged")
     feed = os.path.join(scratch, "feed")
@@ -67,10 +70,40 @@ def test_inventory_stream_late_request_rebuilds(spark, sf001, scratch):
     _move_in(parts[1], feed, "b.parquet")
     store = InventoryStore(spark, os.path.join(scratch, "state"), read_table(spark, sf001, "racks"), read_table(spark, sf001, "gpus"))
     start_inventory_stream(request_stream(spark, feed), store, os.path.join(scratch, "ckpt")).awaitTermination()
-    assert store.last_commit().full_from > 0
     batch = IJ.apply_log(spark, sf001)
     assert same_bag(rows(store.outcomes()), rows(batch.outcomes.select("seq", "endpoint", "error", "rack_id", "gpu_id")))
     assert same_bag(rows(store.racks(), 3), rows(batch.racks, 3))
+    assert same_bag(rows(store.gpus(), 3), rows(batch.gpus, 3))
+
+
+def _request(seq, rack, endpoint="/api/racks"):
+    # Made-up request: a registration, or a GPU of production 1 installed when it was received.
+    body = {"id": rack} if endpoint == "/api/setup" else {"rackId": rack, "produced": 1.0}
+    return seq, datetime(2024, 5, 1, 12, 0, seq), endpoint, json.dumps(body)
+
+
+def test_inventory_stream_touches_only_the_racks_of_a_batch(spark, scratch):
+    racks = spark.createDataFrame([(r, 2.0, 0) for r in ("north", "south", "west")], "id string, produced float, currentHour long")
+    gpus = spark.createDataFrame([("south-gpu-4", "south", 2.0, 0)], "id string, rackId string, produced float, installedAt long")
+    store = InventoryStore(spark, os.path.join(scratch, "state"), racks, gpus, buckets=64)
+    send = lambda n, *requests: store.apply_batch(spark.createDataFrame(list(requests), REQUESTS), n)
+    send(0, _request(10, "north"), _request(11, "south"), _request(12, "east"))
+    send(1, _request(20, "south"))
+    assert store.last_commit().versions.count(1) == 1
+    # South's new GPUs are numbered after those of earlier batches, although no batch reads the GPU table.
+    assert {r["gpu_id"] for r in store.outcomes().collect()} == {"north-gpu-0", "south-gpu-5", "south-gpu-6", None}
+    # A late registration of east changes the outcome of its earlier request, and only east is applied again.
+    send(2, _request(5, "east", "/api/setup"))
+    assert spark.read.parquet(store._path("outcomes", 2)).select("seq").distinct().count() == 2
+    assert {(r["seq"], r["error"], r["gpu_id"]) for r in store.outcomes().filter("rack_id = 'east'").collect()} == {
+        (5, None, None), (12, None, "east-gpu-0")}
+    assert {(r["id"], r["produced"]) for r in store.racks().collect()} == {("north", 1.0), ("south", 4.0), ("west", 2.0), ("east", 1.0)}
+    # A later batch without new requests, and one late for a rack that was late before.
+    send(3, _request(20, "south"))
+    send(4, _request(6, "east"))
+    assert {(r["seq"], r["gpu_id"]) for r in store.outcomes().filter("rack_id = 'east'").collect()} == {
+        (5, None), (6, "east-gpu-0"), (12, "east-gpu-1")}
+    assert store.gpus().count() == store.gpus().select("id").distinct().count() == 6
 
 
 def test_inventory_stream_job(spark, sf001):
