@@ -96,6 +96,30 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -
     raise RuntimeError("core numbers did not converge")
 
 
+def pairs_within(edges: DataFrame, nodes: DataFrame, log_registers: int = 13) -> DataFrame:
+    """(distance, pairs_within): about how many ordered pairs of nodes have a chain of at most that many edges.
+
+    Every node keeps a distinct-count sketch of the nodes it reaches.  In each round it takes in those of the nodes
+    it lists, until none grows (Boldi, Rosa and Vigna, 2011).  Only sketches that grew are passed on, and they are
+    merged before the shuffle.  A sketch has at most 2^log_registers bytes; its standard error is 1.04 / 2^(log_registers / 2),
+    1.15 % for 13, and much less for a few hundred nodes.
+    """
+    links = stored(edges.filter("src <> dst").select("src", "dst").distinct(), "distinct-edges")
+    size = F.hll_sketch_estimate("reached").alias("size")
+    balls = grown = stored(nodes.groupBy("node_id").agg(F.hll_sketch_agg("node_id", log_registers).alias("reached")).select("*", size), "reached")
+    totals: list[float] = []
+    while True:
+        passed = links.join(grown, links["dst"] == grown["node_id"]).groupBy("src").agg(F.hll_union_agg("reached").alias("passed"))
+        merged = F.when(F.col("passed").isNull(), F.col("reached")).otherwise(F.hll_union("reached", "passed"))
+        balls = stored(balls.join(passed, balls["node_id"] == passed["src"], "left").select(
+            "node_id", merged.alias("reached"), F.col("size").alias("before")).select("*", size), "reached")
+        grown = balls.filter("size > before")
+        total, growing = balls.agg(F.sum(F.col("size") - 1), F.count_if(F.col("size") > F.col("before"))).first()
+        if not growing:
+            return edges.sparkSession.createDataFrame(list(enumerate(totals, 1)), "distance int, pairs_within double")
+        totals.append(max([float(total), *totals[-1:]]))
+
+
 def shortest_chain(edges: DataFrame, heads: DataFrame, start: int, target: int, max_depth: int = 10) -> DataFrame:
     """(step, node_id): a shortest chain of edges from ``start`` to ``target``, both included.
 

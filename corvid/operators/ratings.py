@@ -224,14 +224,33 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_ratings(stored.select(*RATING_COLUMNS).unionByName(batch.select(*RATING_COLUMNS)))
 
 
+def _utc_month(time: str) -> Column:
+    """First day of a timestamp's UTC month, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")), "month")
+
+
+def retention(ratings: DataFrame) -> DataFrame:
+    """Of the users who began rating in a month, how many rate in each month from then to the log's last.
+
+    Users are reduced to the months in which they rated, so the tables after that have one row per pair of months.
+    """
+    months = ratings.select("user_id", _utc_month("rated_at").alias("month")).distinct()
+    began = months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    active = began.groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    later = F.sequence("cohort", F.max("month").over(Window.partitionBy()), F.expr("INTERVAL 1 MONTH"))
+    cohorts = active.withColumn("later", later).filter("cohort = month").select(
+        "cohort", F.col("active").alias("users"), F.posexplode("later").alias("months_later", "month"))
+    still = F.coalesce("active", F.lit(0)).alias("active")
+    return cohorts.join(active, ["cohort", "month"], "left").select("cohort", "months_later", "users", still, (still / F.col("users")).alias("share"))
+
+
 def monthly_charts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Per UTC month and movie rated in it: its rows, its place by them, its place in the month before
     and its rows so far.
 
     The log is counted per month and movie first; the rankings see one row for each.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86_400).cast("int"))
-    counts = ratings.groupBy(F.trunc(day, "month").alias("month"), "movie_id").agg(F.count("*").alias("count_ratings"))
+    counts = ratings.groupBy(_utc_month("rated_at").alias("month"), "movie_id").agg(F.count("*").alias("count_ratings"))
     placed = counts.withColumn("place", F.row_number().over(Window.partitionBy("month").orderBy(F.desc("count_ratings"), "movie_id")))
     history = Window.partitionBy("movie_id").orderBy("month")
     follows = F.lag("month").over(history) == F.add_months("month", -1)

@@ -145,6 +145,11 @@ def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities(_edges(spark, data_dir), _nodes(spark, data_dir))
 
 
+def separation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart heroes are as a whole: pairs within one hop, two hops and so on."""
+    return M.pairs_within(_edges(spark, data_dir), _nodes(spark, data_dir))
+
+
 def separation_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heroes on a shortest chain from START to TARGET."""
     adjacency = _adjacency(spark, data_dir)

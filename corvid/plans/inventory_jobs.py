@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corvid.functions.timetext import format_time_ms, parse_time_text
 from corvid.operators import inventory as I
 from corvid.operators.apply_requests import apply_requests
-from corvid.operators.rack_history import rack_versions as history
+from corvid.operators import rack_history as H
 from corvid.session import work_path
 from corvid.sinks.files import write_parquet, write_text_lines
 from corvid.sources.requests import (
@@ -193,7 +193,13 @@ def apply_log(spark: SparkSession, data_dir: str):
 def rack_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state each rack passed through while the log was applied, and the request that made it."""
     requests = _requests(spark, data_dir)
-    return history(_racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(requests), parse_gpu_requests(requests))
+    return H.rack_versions(_racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(requests), parse_gpu_requests(requests))
+
+
+def unknown_rack_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why GPU requests named an unknown rack: registered only later, misspelt, or never known."""
+    requests = _requests(spark, data_dir)
+    return H.unknown_rack_causes(_racks(spark, data_dir), _gpus(spark, data_dir), parse_rack_requests(requests), parse_gpu_requests(requests))
 
 
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:

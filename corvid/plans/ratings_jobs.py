@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import ratings as R
+from corvid.operators.fair_scores import fair_scores
 from corvid.session import work_path
 from corvid.sinks.files import write_json_lines, write_parquet
 from corvid.sources.tables import read_table
@@ -173,6 +174,33 @@ def monthly_movie_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_charts(_ratings(spark, data_dir), titles(spark, data_dir))
 
 
+def fair_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies ranked by a score that strict and generous raters don't distort."""
+    scores = fair_scores(R.latest_ratings(_ratings(spark, data_dir)))
+    return R.attach_titles(scores, titles(spark, data_dir)).select("movie_id", "title", "raters", "mean_rating", "score").orderBy(F.desc("score"), "movie_id")
+
+
+RATER_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month FROM ratings
+), began AS (
+  SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM months
+), active AS (
+  SELECT cohort, date_diff('month', cohort, month) AS months_later, count(*) AS active FROM began GROUP BY ALL
+), cohorts AS (
+  SELECT cohort, active AS users, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM months)) + 1)) AS months_later
+  FROM active WHERE months_later = 0
+)
+SELECT cohort, CAST(months_later AS INTEGER) AS months_later, users, coalesce(active, 0) AS active, coalesce(active, 0) / users AS share
+FROM cohorts LEFT JOIN active USING (cohort, months_later)
+"""
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of those who began rating in a month still rate in each later month."""
+    return R.retention(_ratings(spark, data_dir))
+
+
 GENRE_TOP_MOVIES_SQL = """
 WITH listed AS (
   SELECT *, row_number() OVER () AS pos FROM movies

@@ -68,3 +68,28 @@ def test_separation_path_has_the_distance(spark, sf01):
     path = J.separation_path(spark, sf01).collect()
     assert [r["step"] for r in path] == list(range(len(path)))
     assert path[-1]["step"] == J.degrees_of_separation(spark, sf01).first()["distance"]
+
+
+def _pairs_by_distance(edges, nodes):
+    onward = {}
+    for u, v in edges:
+        onward.setdefault(u, set()).add(v)
+    found = {}
+    for start in nodes:
+        seen, layer, distance = {start}, {start}, 0
+        while layer := {v for u in layer for v in onward.get(u, ())} - seen:
+            distance, seen = distance + 1, seen | layer
+            found[distance] = found.get(distance, 0) + len(layer)
+    return list(itertools.accumulate(found[d] for d in sorted(found)))
+
+
+def test_separation_spread_is_close_to_breadth_first(spark, sf001):
+    got = [r["pairs_within"] for r in J.separation_spread(spark, sf001).orderBy("distance").collect()]
+    assert got == pytest.approx(_pairs_by_distance(*_graph(spark, sf001)), rel=0.05)
+
+
+def test_pairs_within_of_odd_graphs(spark):
+    # Made-up graph: a chain of 1 to 4 listed one way, a repeat, a self-loop, and a node without links.
+    e, n = _small(spark, [(1, 2), (1, 2), (2, 3), (3, 4), (4, 4)], nodes=[5])
+    assert [tuple(r) for r in M.pairs_within(e, n).collect()] == [(1, 3.0), (2, 5.0), (3, 6.0)]
+    assert M.pairs_within(e.limit(0), n).count() == M.pairs_within(e.limit(0), n.limit(0)).count() == 0

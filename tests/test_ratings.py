@@ -160,7 +160,7 @@ def test_user_taste_profile_matches_sql(spark, table_dir):
     assert got and same_bag(got, norm_rows(want))
 
 
-@pytest.mark.parametrize("name", ["MONTHLY_MOVIE_CHARTS", "GENRE_TOP_MOVIES"])
+@pytest.mark.parametrize("name", ["MONTHLY_MOVIE_CHARTS", "GENRE_TOP_MOVIES", "RATER_RETENTION"])
 def test_charts_match_sql(spark, table_dir, name):
     got = rows(getattr(J, name.lower())(spark, table_dir))
     assert same_bag(got, norm_rows(duck(table_dir, getattr(J, name + "_SQL"))))
