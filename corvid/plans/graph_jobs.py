@@ -10,6 +10,8 @@ from corvid.operators import graph as G
 from corvid.operators import graph_measures as M
 from corvid.operators import traversal as T
 from corvid.operators.communities import communities
+from corvid.operators.mutual_reach import mutual_groups
+from corvid.operators.suggestions import suggested_links
 from corvid.sources.graph_lines import (
     adjacency_rejects,
     edges_of,
@@ -145,6 +147,18 @@ def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities(_edges(spark, data_dir), _nodes(spark, data_dir))
 
 
+def hero_team_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hero the K heroes they never appeared with but share most companions with."""
+    found = suggested_links(_edges(spark, data_dir), K)
+    names = G.first_names(_names(spark, data_dir)).withColumnRenamed("node_id", "suggested_id")
+    return found.join(names, "suggested_id", "left").select("node_id", "place", "suggested_id", "name", "shared", "score")
+
+
+def hero_mutual_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of heroes who reach each other when links are only followed as they are listed."""
+    return mutual_groups(_edges(spark, data_dir), _nodes(spark, data_dir))
+
+
 def separation_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart heroes are as a whole: pairs within one hop, two hops and so on."""
     return M.pairs_within(_edges(spark, data_dir), _nodes(spark, data_dir))
