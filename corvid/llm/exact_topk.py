@@ -112,12 +112,17 @@ def build_index(rows: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding",
-           scale: float = 64.0, batch_queries: int = 256) -> DataFrame:
-    """(query_id, rank, key, score): the ``k`` best rows of the whole index for every query."""
+           scale: float = 64.0, batch_queries: int = 1 << 14) -> DataFrame:
+    """(query_id, rank, key, score): the ``k`` best rows of the whole index for every query.
+
+    Every block is sent once to each batch of queries.  A batch has up to ``batch_queries`` of them, fewer if
+    there would otherwise be too few tasks for the session's cores.
+    """
     asked = stored(queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
                    .filter(is_finite("vector") & F.col("id").isNotNull()).distinct(), "queries")
-    batches = max(1, -(-asked.count() // batch_queries))
     last_block = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]
+    n, tasks = asked.count(), 2 * asked.sparkSession.sparkContext.defaultParallelism
+    batches = max(1, -(-n // batch_queries), min(-(-n // 256), -(-tasks // (last_block + 1))))
     sent = asked.select("id", "vector", F.xxhash64("vector").alias("query"),
                         F.pmod(F.xxhash64("id", F.lit(2)), F.lit(batches)).cast("int").alias("batch"),
                         F.explode(F.sequence(F.lit(0), F.lit(last_block))).alias("block"))

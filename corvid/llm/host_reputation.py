@@ -14,6 +14,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from corvid.session import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Public suffixes of two labels under which sites register a third.
+#: Common public suffixes of two labels.  A full list, such as the Public Suffix List, can be given instead.
 SECOND_LEVEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp",
                          "or.jp", "co.kr", "com.br", "com.cn", "com.mx", "com.tr", "co.in", "co.za")
 
@@ -54,11 +55,18 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.greatest(*fits, F.lit(None)) if fits else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
-def _levels(hosts: DataFrame) -> DataFrame:
-    """Adds the suffix and the registered domain of every host; an address in digits is its own domain."""
+def _levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """Adds the suffix and the registered domain of every host; an address in digits is its own domain.
+
+    The longest of ``suffixes`` that ends a host is its suffix, else its last label.
+    """
     labels = F.split("host", r"\.")
-    tail = F.substring_index("host", ".", -2)
-    n = F.when(tail.isin(*SECOND_LEVEL_SUFFIXES), 2).otherwise(1)
+    by_size: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_size.setdefault(suffix.count(".") + 1, []).append(suffix.lower())
+    n = F.lit(1)
+    for size in sorted(by_size):
+        n = F.when(F.substring_index("host", ".", -size).isin(by_size[size]), size).otherwise(n)
     numeric = F.col("host").rlike(r"^[0-9.:]*$|^\[")
     return (hosts.withColumn("suffix", F.when(numeric, "").otherwise(F.array_join(F.slice(labels, -F.least(n, F.size(labels)), n), ".")))
             .withColumn("domain", F.when(numeric, F.col("host")).otherwise(
@@ -74,14 +82,14 @@ def _strength(units: DataFrame) -> float:
     return 1 / min(max(overlap, 1e-3), 0.9) - 1
 
 
-def host_reputation(labelled: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_reputation(labelled: DataFrame, hosts: DataFrame, suffixes: Sequence[str] = SECOND_LEVEL_SUFFIXES) -> DataFrame:
     """(host, bad_share, lower_bound source columns a and b) for every distinct host of ``hosts``.
 
     ``labelled`` has (host, bad): one row per labelled page, ``bad`` 0 or 1.  The posterior of
     a host's bad share is Beta(a, b).
     """
     counts = labelled.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    known = stored(_levels(hosts.select("host").distinct().join(counts, "host", "left").na.fill(0, ["n", "bad"])), "hosts")
+    known = stored(_levels(hosts.select("host").distinct().join(counts, "host", "left").na.fill(0, ["n", "bad"]), suffixes), "hosts")
     n, bad = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
     level, overall = known, F.lit((bad + 0.5) / (n + 1))
     suffixes = known.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).withColumn("p", overall)
@@ -96,11 +104,12 @@ def host_reputation(labelled: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", max_bad: float = 0.5,
-               deviations: float = 1.645) -> DataFrame:
+               deviations: float = 1.645, suffixes: Sequence[str] = SECOND_LEVEL_SUFFIXES) -> DataFrame:
     """(key, host, path, rule, verdict, bad_share, lower_bound) for every page.
 
     ``rules`` is a short policy list that becomes part of the expression.  ``lower_bound`` is
-    the posterior mean less ``deviations`` standard deviations.
+    the posterior mean less ``deviations`` standard deviations.  ``suffixes`` are public suffixes of more than
+    one label, under which sites register their names.
     """
     judged = stored(pages.select(F.col(key).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
                     .withColumn("fit", matching_rule(rules, F.col("host"), F.col("path")))
@@ -108,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     labelled = judged.filter("ruled is not null").select("host", (F.col("ruled") == "block").cast("int").alias("bad"))
     a, b = F.col("a"), F.col("b")
     mean = a / (a + b)
-    reputation = stored(host_reputation(labelled, judged).select(
+    reputation = stored(host_reputation(labelled, judged, suffixes).select(
         "host", mean.alias("bad_share"), F.greatest(F.lit(0.0), mean - deviations * F.sqrt(mean * (1 - mean) / (a + b + 1))).alias("lower_bound")),
         "host-reputation")
     verdict = F.coalesce("ruled", F.when(F.col("lower_bound") > max_bad, "block").otherwise("allow"))

@@ -1,7 +1,9 @@
 """Document quality by attention-based multiple-instance learning.
 
 A document is a bag of passages and only the bag has a label.  Every passage is described by
-its share of character classes, its vocabulary and its repetition; a gated attention layer
+its share of character classes, its vocabulary, its repetition and the order of its words, so that shuffled
+words don't pass for prose: which classes meet where two words do (a full stop and a capital, say), and how often
+it has each of ``PAIR_BUCKETS`` hashed pairs of neighbouring words.  A gated attention layer
 (Ilse et al., "Attention-based Deep Multiple Instance Learning", 2018) learns how much each
 passage counts, and the weighted mean of the passage encodings is scored.
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,14 @@ _CLASS = np.zeros(256, np.uint8)
 for _i, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?-",
                              b"()[]'\"", b"!#$%&*+/<=>@\\^_`{|}~", bytes(range(128, 256))), 1):
     _CLASS[list(_chars)] = _i
-FEATURES = 8 + 5
+CONSTANT = 12
+PLAIN_FEATURES, BORDERS, PAIR_BUCKETS = CONSTANT + 1, 64, 256
+FEATURES = PLAIN_FEATURES + BORDERS + PAIR_BUCKETS
+#: The many features of word order each say little, and rare ones stand out in short texts: their weights start
+#: small, are held back more, and no feature counts as steadier than ``LEAST_SPREAD``.
+ORDER_SCALE, ORDER_DECAY, LEAST_SPREAD = 0.1, 3e-3, 0.1
+#: Odd multipliers that spread word pairs over the buckets.
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def passages(text: str | None) -> np.ndarray:
@@ -36,12 +46,21 @@ def passages(text: str | None) -> np.ndarray:
     for row, start in zip(out, range(0, len(words), PASSAGE_WORDS)):
         part = words[start:start + PASSAGE_WORDS]
         joined = " ".join(part).encode("utf-8", "replace")
-        row[:8] = np.bincount(_CLASS[np.frombuffer(joined, np.uint8)], minlength=8) / len(joined)
+        classes = _CLASS[np.frombuffer(joined, np.uint8)]
+        row[:8] = np.bincount(classes, minlength=8) / len(joined)
+        gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+        borders = np.bincount(classes[gaps - 1] * 8 + classes[gaps + 1], minlength=BORDERS)
+        row[PLAIN_FEATURES:-PAIR_BUCKETS] = np.sqrt(borders / len(part))
         row[8] = len(set(part)) / len(part)
         row[9] = sum(map(str.__eq__, part, part[1:])) / len(part)
         row[10] = np.log1p(len(joined) / len(part)) / 3
         row[11] = len(part) / PASSAGE_WORDS
-        row[12] = 1
+        row[CONSTANT] = 1
+    if len(words) > 1:
+        codes = np.fromiter((crc32(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+        buckets = ((codes[:-1] * _MIX[0] ^ codes[1:]) * _MIX[1] >> np.uint64(32)).astype(np.int64) % PAIR_BUCKETS
+        counts = np.bincount(np.arange(len(buckets)) // PASSAGE_WORDS * PAIR_BUCKETS + buckets, minlength=len(out) * PAIR_BUCKETS)
+        out[:, -PAIR_BUCKETS:] = np.sqrt(counts.reshape(len(out), PAIR_BUCKETS) / PASSAGE_WORDS)
     return out
 
 
@@ -79,31 +98,33 @@ def _gradients(w: dict[str, np.ndarray], x: np.ndarray, starts: np.ndarray, bag:
             "attend": (f["t"] * f["s"]).T @ de, "out": f["z"].T @ d, "bias": np.array([d.sum()])}
 
 
-def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    parts = [passages(t) for t in texts]
+def _bags(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.array([len(p) for p in parts])
     return np.concatenate(parts), np.cumsum(sizes) - sizes, np.repeat(np.arange(len(parts)), sizes)
 
 
-def fit_quality_model(texts: list[str | None], labels: list[int], steps: int = 600, rate: float = 0.02,
+def fit_quality_model(bags: list[np.ndarray], labels: list[int], steps: int = 600, rate: float = 0.02,
                       seed: int = 5) -> QualityModel:
-    """Fit the weights by Adam on whole documents; both labels carry the same total weight."""
+    """Fit the weights by Adam on the ``passages`` of whole documents; both labels carry the same total weight."""
     rng = np.random.default_rng(seed)
     shapes = {"encode": (FEATURES, HIDDEN), "tanh": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "attend": (HIDDEN,),
               "out": (HIDDEN,), "bias": (1,)}
     w = {k: rng.normal(0, 0.3, shape) for k, shape in shapes.items()}
-    if not texts:
+    w["encode"][PLAIN_FEATURES:] *= ORDER_SCALE
+    if not bags:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), w | {"out": np.zeros(HIDDEN), "bias": np.zeros(1)})
-    x, starts, bag = _bags(texts)
+    x, starts, bag = _bags(bags)
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-2)
-    mean[-1], scale[-1] = 0, 1
+    scale[PLAIN_FEATURES:] = np.maximum(scale[PLAIN_FEATURES:], LEAST_SPREAD)
+    mean[CONSTANT], scale[CONSTANT] = 0, 1
     x = np.clip((x - mean) / scale, -8, 8)
     y = np.array(labels, float)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     m, v = ({k: np.zeros_like(a) for k, a in w.items()} for _ in range(2))
+    decay = dict.fromkeys(w, 1e-4) | {"encode": np.where(np.arange(FEATURES) < PLAIN_FEATURES, 1e-4, ORDER_DECAY)[:, None]}
     for step in range(1, steps + 1):
         for k, g in _gradients(w, x, starts, bag, y, weight).items():
-            g = g + 1e-4 * w[k]
+            g = g + decay[k] * w[k]
             m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
             w[k] = w[k] - rate * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.999 ** step)) + 1e-8)
     return QualityModel(mean, scale, w)
@@ -114,8 +135,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     """Learn from the documents that ``labels`` marks 0 or 1.
 
     The fit uses about ``sample_per_label`` whole documents of each label, drawn by a hash
-    of the key.  This bounds what reaches the driver, and the drawn labels are few enough to
-    be sent to the documents, whose texts are not shuffled.
+    of the key.  The drawn labels are few enough to be sent to the documents, whose texts are not
+    shuffled, and only the features of the drawn documents' passages reach Spark's driver.
     """
     rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).filter("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -123,8 +144,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
         sample_per_label / max(1, sizes.get(0, 0)))
     drawn = rows.filter(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-    sample = sorted((r["text"] or "", r["label"]) for r in texts.select("text", "label").collect())
-    return fit_quality_model([t for t, _ in sample], [y for _, y in sample])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = [passages(t).astype(np.float16).tobytes() for t in batch.column(0).to_pylist()]
+            yield pa.record_batch([pa.array(bags, pa.binary()), batch.column(1)], names=["bag", "label"])
+
+    sample = sorted((bytes(r["bag"]), r["label"]) for r in texts.select("text", "label").mapInArrow(describe, "bag binary, label int").collect())
+    return fit_quality_model([np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(float) for b, _ in sample], [y for _, y in sample])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +164,7 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, starts, bag = _bags(batch.column(1).to_pylist())
+            x, starts, bag = _bags([passages(t) for t in batch.column(1).to_pylist()])
             f = _forward(m.weights, np.clip((x - m.mean) / m.scale, -8, 8), starts, bag)
             sizes = np.diff(np.append(starts, len(x)))
             top = [int(f["a"][i:i + n].argmax()) for i, n in zip(starts, sizes)]

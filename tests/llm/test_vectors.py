@@ -6,7 +6,7 @@ import numpy as np
 
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.exact_topk import build_index, search
-from corvid.llm.host_reputation import Rule, judge_urls
+from corvid.llm.host_reputation import Rule, _levels, judge_urls
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 ODD = [(900, None), (901, [float("nan")] * 8), (902, [None] * 8), (903, [0.0] * 8), (904, [float("inf")] + [0.0] * 7)]
@@ -88,6 +88,15 @@ def test_url_rules_and_reputation(spark):
     assert judge_urls(pages.filter("false"), rules).count() == 0
 
 
+def test_public_suffixes_are_a_parameter(spark):
+    # Made-up hosts: under the suffix "city.example" each name is a site of its own.
+    hosts = spark.createDataFrame([("a.city.example",), ("x.b.city.example",), ("city.example",), ("c.example",), ("10.0.0.1",)], "host string")
+    levels = lambda *suffixes: [(r["suffix"], r["domain"]) for r in _levels(hosts, suffixes).collect()]
+    assert levels("city.example", "town.city.example") == [("city.example", "a.city.example"), ("city.example", "b.city.example"),
+                                                           ("city.example", "city.example"), ("example", "c.example"), ("", "10.0.0.1")]
+    assert levels()[:2] == [("example", "city.example")] * 2
+
+
 def test_vectors_without_an_id_harm_no_others(spark):
     r = np.random.default_rng(6)
     rows = [(i, r.normal(size=8).tolist()) for i in range(40)]
