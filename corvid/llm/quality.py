@@ -30,7 +30,7 @@ for _i, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQR
                              b"()[]'\"", b"!#$%&*+/<=>@\\^_`{|}~", bytes(range(128, 256))), 1):
     _CLASS[list(_chars)] = _i
 CONSTANT = 12
-PLAIN_FEATURES, BORDERS, PAIR_BUCKETS = CONSTANT + 1, 64, 256
+PLAIN_FEATURES, BORDERS, PAIR_BUCKETS = CONSTANT + 1, 64, 64
 FEATURES = PLAIN_FEATURES + BORDERS + PAIR_BUCKETS
 #: The many features of word order each say little, and rare ones stand out in short texts: their weights start
 #: small, are held back more, and no feature counts as steadier than ``LEAST_SPREAD``.
@@ -117,17 +117,18 @@ def fit_quality_model(bags: list[np.ndarray], labels: list[int], steps: int = 60
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-2)
     scale[PLAIN_FEATURES:] = np.maximum(scale[PLAIN_FEATURES:], LEAST_SPREAD)
     mean[CONSTANT], scale[CONSTANT] = 0, 1
-    x = np.clip((x - mean) / scale, -8, 8)
-    y = np.array(labels, float)
-    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    # Single precision halves the time of the fit.
+    x, w = np.clip((x - mean) / scale, -8, 8).astype(np.float32), {k: a.astype(np.float32) for k, a in w.items()}
+    y = np.array(labels, np.float32)
+    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
     m, v = ({k: np.zeros_like(a) for k, a in w.items()} for _ in range(2))
-    decay = dict.fromkeys(w, 1e-4) | {"encode": np.where(np.arange(FEATURES) < PLAIN_FEATURES, 1e-4, ORDER_DECAY)[:, None]}
+    decay = dict.fromkeys(w, 1e-4) | {"encode": np.where(np.arange(FEATURES) < PLAIN_FEATURES, 1e-4, ORDER_DECAY)[:, None].astype(np.float32)}
     for step in range(1, steps + 1):
         for k, g in _gradients(w, x, starts, bag, y, weight).items():
             g = g + decay[k] * w[k]
             m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
             w[k] = w[k] - rate * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.999 ** step)) + 1e-8)
-    return QualityModel(mean, scale, w)
+    return QualityModel(mean, scale, {k: a.astype(float) for k, a in w.items()})
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
