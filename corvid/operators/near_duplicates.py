@@ -4,8 +4,10 @@ A movie's profile is the set of users who rated it.  Movies with equal profiles
 one first, by two order-free hashes over their raters.  The others are found by a set-similarity join with
 prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).  Users are ordered from those in few profiles to those
 in many.  Two sets with a Jaccard index of at least t share so much that one of their common members stands
-among the first (1 - t) n + 1 of each set of n.  So only these first members are joined, which are the users
-that few other profiles hold.  Pairs whose sizes rule the index out are dropped, and the rest are verified exactly.
+among the first (1 - t) n + 1 of each set of n, two among the first (1 - t) n + 2, and so on.  So only the first
+members are joined, which are the users that few other profiles hold, and a pair must share ``SHARED_FIRST`` of them: most
+unlike movies have one or two raters in common by chance.  Pairs whose sizes rule the index out are dropped, and
+the rest are verified exactly.
 
 Where a set's first part ends is found from its number of members at each place of the order, so that no task has
 to sort a blockbuster's audience.
@@ -13,7 +15,7 @@ to sort a blockbuster's audience.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.session import stored
@@ -21,6 +23,13 @@ from corvid.session import stored
 MIN_SIMILARITY = 0.5
 #: Users in equally many profiles are dealt into this many places of the order.
 PLACES_PER_COUNT = 64
+#: Common members that two like sets must have among their first ones, or all they need if that is fewer.
+SHARED_FIRST = 4
+
+
+def _least_shared(n: str, min_similarity: float) -> Column:
+    """How many members a set of ``n`` shares with any set that is alike enough, at least."""
+    return F.ceil(F.lit(min_similarity) * F.col(n) - 1e-9)
 
 
 def rating_profiles(audience: DataFrame) -> DataFrame:
@@ -38,7 +47,8 @@ def _first_members(members: DataFrame, min_similarity: float) -> DataFrame:
     placed = members.join(spread, "user_id", "left").withColumn(
         "place", F.coalesce(F.col("profiles") * PLACES_PER_COUNT + F.pmod(F.xxhash64("user_id"), F.lit(PLACES_PER_COUNT)), F.lit(0)))
     placed = stored(placed.select("profile", "user_id", "n", "place"), "placed-raters")
-    needed = F.col("n") - F.ceil(F.lit(min_similarity) * F.col("n") - 1e-9) + 1
+    shared = _least_shared("n", min_similarity)
+    needed = F.col("n") - shared + F.least(shared, F.lit(SHARED_FIRST))
     so_far = F.sum("members").over(Window.partitionBy("profile").orderBy("place"))
     ends = stored(placed.groupBy("profile", "n", "place").agg(F.count("*").alias("members")).withColumn("so_far", so_far)
                   .filter(F.col("so_far") >= needed).groupBy("profile").agg(F.min("place").alias("end")), "profile-ends")
@@ -50,7 +60,9 @@ def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
     first = stored(_first_members(members, min_similarity), "first-raters")
     a, b = (first.select("user_id", F.col("profile").alias(p), F.col("n").alias(n)) for p, n in (("a", "na"), ("b", "nb")))
     alike = F.least("na", "nb") >= F.lit(min_similarity) * F.greatest("na", "nb") - 1e-9
-    return a.join(b, "user_id").filter((F.col("a") < F.col("b")) & alike).select("a", "b", "na", "nb").distinct()
+    enough = F.least(_least_shared("na", min_similarity), _least_shared("nb", min_similarity), F.lit(SHARED_FIRST))
+    shared = a.join(b, "user_id").filter((F.col("a") < F.col("b")) & alike).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared"))
+    return shared.filter(F.col("shared") >= enough).select("a", "b", "na", "nb")
 
 
 def _verified(members: DataFrame, candidates: DataFrame) -> DataFrame:

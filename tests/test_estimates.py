@@ -222,3 +222,9 @@ def test_recommendations_equal_brute_force(spark, sf001):
         ranked = sorted(got[u])
         assert [r[:3] for r in ranked] == [r[:3] for r in best]
         assert all(math.isclose(a[3], b[3], abs_tol=1e-6) for a, b in zip(ranked, best))
+
+
+def test_a_few_common_raters_make_no_candidates(spark):
+    # Two movies of 40 raters each that share three, who rated nothing else.
+    members = [(m, u, 40) for m, first in ((1, 0), (2, 37)) for u in range(first, first + 40)]
+    assert N._candidates(spark.createDataFrame(members, "profile long, user_id long, n long"), 0.5).isEmpty()
