@@ -8,6 +8,8 @@ join and the final sort only ever see catalogue-sized inputs and no task holds a
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,13 +112,25 @@ def popular_movies(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+#: Rating rows that one task groups by user and movie, so that its memory doesn't grow with the log.
+ROWS_PER_TASK = 1 << 18
+
+
+def _dealt(ratings: DataFrame, *keys: str) -> DataFrame:
+    """The log dealt by ``keys`` to as many tasks as its rows fill.
+
+    Few rows share a user and a movie, so grouping by both before the shuffle would hold nearly every row in memory.
+    """
+    return ratings.repartition(ceil(ratings.count() / ROWS_PER_TASK) or 1, *keys)
+
+
 def movie_profile(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Per rated movie: rows, distinct raters, rated rows, total and mean rating.
 
     Distinct raters use two aggregation levels, (movie, user) then movie, so a movie with
     a huge audience is spread over many tasks in the first level.
     """
-    per_user = ratings.groupBy("movie_id", "user_id").agg(
+    per_user = _dealt(ratings, "movie_id", "user_id").groupBy("movie_id", "user_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("rating").alias("rated"),
         F.sum("rating").alias("total"),

@@ -174,3 +174,12 @@ def test_months_are_those_of_utc(spark):
     assert [(str(r[0]), *r[1:]) for r in got] == [
         ("2020-01-01", 1, "A", 1, 1, None, 1), ("2020-02-01", 2, None, 2, 1, None, 2), ("2020-02-01", 1, "A", 1, 2, 1, 2),
         ("2020-04-01", 1, "A", 1, 1, None, 3)]
+
+
+def test_longer_logs_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_TASK", 10)
+    log = spark.createDataFrame([(u, m, 3.0) for u in range(20) for m in range(5)], "user_id long, movie_id long, rating double")
+    titles = spark.createDataFrame([(1, "One")], "movie_id long, title string")
+    for grouped in [R.movie_profile(log, titles)]:
+        assert ", 10)" in grouped._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1].split("\n")[0] + ")"
+    assert {(r["raters"], r["mean"]) for r in R.movie_profile(log, titles).collect()} == {(20, 3.0)}
