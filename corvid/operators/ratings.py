@@ -195,7 +195,7 @@ def user_taste_profile(movies_in_order: DataFrame, ratings: DataFrame) -> DataFr
     Ratings are first reduced per (user, movie), then spread over the movie's genres, so
     the join with the small movie-genre table carries one row per user and movie.
     """
-    per_user_movie = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
+    per_user_movie = _dealt(ratings.filter(F.col("rating").isNotNull()), "user_id").groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
     return (

@@ -180,6 +180,8 @@ def test_longer_logs_are_grouped_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(R, "ROWS_PER_TASK", 10)
     log = spark.createDataFrame([(u, m, 3.0) for u in range(20) for m in range(5)], "user_id long, movie_id long, rating double")
     titles = spark.createDataFrame([(1, "One")], "movie_id long, title string")
-    for grouped in [R.movie_profile(log, titles)]:
+    listed = spark.createDataFrame([(m, "Drama", m) for m in range(5)], "movie_id long, genres string, _pos long")
+    for grouped in R.movie_profile(log, titles), R.user_taste_profile(listed, log):
         assert ", 10)" in grouped._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1].split("\n")[0] + ")"
     assert {(r["raters"], r["mean"]) for r in R.movie_profile(log, titles).collect()} == {(20, 3.0)}
+    assert {(r["ratings"], r["mean_rating"]) for r in R.user_taste_profile(listed, log).collect()} == {(5, 3.0)}
