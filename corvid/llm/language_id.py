@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.batches import texts_of
+
 #: Letters among the first 65,536 code points; rarer scripts beyond them count as letters.
 _LETTER = np.array([chr(i).isalpha() for i in range(1 << 16)] + [True])
 #: Text lengths for which limits are learned; between them limits are interpolated.
@@ -85,7 +88,7 @@ def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, seen = 0, np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in texts_of(batch.column(0)):
                 n += 1
                 seen += ngram_counts(text) > 0
         yield pa.record_batch({"bucket": np.arange(-1, BUCKETS), "n": np.append(n, seen)})
@@ -173,13 +176,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = sent.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            rejected = np.ones(len(texts), bool)
-            known = [i for i, t in enumerate(texts) if has_letter(t)] if m.languages else []
-            for start in range(0, len(known), _BLOCK):
-                part = known[start:start + _BLOCK]
-                vectors, length = _vectors([texts[i] for i in part], m.idf)
+            langs, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
+            rejected = np.ones(batch.num_rows, bool)
+            known = ((i, t) for i, t in enumerate(texts_of(batch.column(1))) if m.languages and has_letter(t))
+            while block := [*islice(known, _BLOCK)]:
+                part, texts = map(list, zip(*block))
+                vectors, length = _vectors(texts, m.idf)
                 cosines = vectors @ m.centroids.T
                 best = cosines.argmax(axis=1)
                 langs[part] = [m.languages[j] for j in best]

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corvid.llm.batches import texts_of
 from corvid.llm.tokens import text_encoder
 
 LONG_SENTENCE, STEP = 256, 64
@@ -117,7 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
         is_end[[i for w, i in words.items() if w.removesuffix("</w>").endswith((".", "!", "?"))]] = True
         end, first = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 32
         stream = ((k, np.frombuffer(encoder.ids(t) + end, "<u4")) for b in batches
-                  for k, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+                  for k, t in zip(b.column(0).to_pylist(), texts_of(b.column(1))))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         names = [key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 

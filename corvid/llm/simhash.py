@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corvid.llm.batches import texts_of
 from corvid.operators.components import connected_components
 from corvid.session import stored
 
@@ -51,7 +52,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()), np.uint64)
+            fps = np.fromiter((fingerprint(t, shingle_words) for t in texts_of(batch.column(1))), np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(fps.view(np.int64))], names=[key, "fp"])
 
     return docs.select(key, text).mapInArrow(hash_texts, f"`{key}` {docs.schema[key].dataType.simpleString()}, fp long")
