@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.operators.passing import blocks_of, keep_links, pass_on
 from corvid.operators.traversal import breadth_first, prepare_edges, require_heads
 from corvid.session import stored
 
@@ -81,17 +82,17 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -
     first counted per value, so a hub adds few rows to its window.
     """
     links = stored(undirected_links(edges), "links")
-    both = stored(links.union(links.select("v", "u")), "links-both-ways")
-    cores = stored(link_counts(links).select("node_id", F.col("neighbors").alias("core")), "core-bounds")
+    cores = stored(link_counts(links).select("node_id", F.col("neighbors").alias("core"), blocks_of(F.col("neighbors")).alias("blocks")), "core-bounds")
+    both = keep_links(links.union(links.select("v", "u")).toDF("node_id", "other"), "node_id", F.col("other"), cores)
     for _ in range(max_rounds):
-        # More than the node's own bound never helps it, so greater values count as that.
-        of_v = cores.select(F.col("node_id").alias("v"), F.col("core").alias("of_v"))
-        own = cores.select(F.col("node_id").alias("u"), F.col("core").alias("of_u"))
-        values = both.join(of_v, "v").join(own, "u").groupBy("u", "of_u", F.least("of_u", "of_v").alias("value")).agg(F.count("*").alias("n"))
-        at_least = F.sum("n").over(Window.partitionBy("u").orderBy(F.desc("value")))
-        bounds = stored(values.withColumn("h", F.least("value", at_least)).groupBy("u").agg(F.max("h").alias("core"), F.first("of_u").alias("before")), "core-bounds")
-        cores = bounds.select(F.col("u").alias("node_id"), "core")
+        values = pass_on(cores.withColumn("value", F.col("core")), both, "node_id").groupBy(F.col("end").alias("node_id"), "value").agg(F.count("*").alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("node_id").orderBy(F.desc("value")))
+        found = values.withColumn("h", F.least("value", at_least)).groupBy("node_id").agg(F.max("h").alias("h"))
+        bounds = stored(found.join(cores.hint("shuffle_hash"), "node_id").select(
+            "node_id", F.least("core", "h").alias("core"), "blocks", F.col("core").alias("before")), "core-bounds")
+        cores = bounds.drop("before")
         if bounds.filter("core < before").isEmpty():
+            both.unpersist()
             return nodes.select("node_id").distinct().join(cores, "node_id", "left").select("node_id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
     raise RuntimeError("core numbers did not converge")
 
