@@ -1,6 +1,7 @@
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,3 +229,17 @@ def test_a_few_common_raters_make_no_candidates(spark):
     # Two movies of 40 raters each that share three, who rated nothing else.
     members = [(m, u, 40) for m, first in ((1, 0), (2, 37)) for u in range(first, first + 40)]
     assert N._candidates(spark.createDataFrame(members, "profile long, user_id long, n long"), 0.5).isEmpty()
+
+
+def test_raters_of_a_hub_are_not_listed_with_its_neighbours(spark):
+    # Made-up ratings: everyone rates movie 0 and, alike, two of 60 others, so movie 0 is a neighbour of all of them.
+    log = [(u, m, r) for u in range(600) for r in [1.0 + 3.0 * (u % 2)] for m, r in ((0, r), (1 + u % 60, r), (1 + (u * 7 + 2) % 60, r), (99, 2.5))]
+    current = spark.createDataFrame(log, "user_id long, movie_id long, rating double").dropDuplicates(["user_id", "movie_id"])
+    whole = [tuple(r) for r in M.recommend(current).orderBy("user_id", "rank").collect()]
+    assert len({r[0] for r in whole}) == 600
+    cut = M.recommend(current, ratings_per_block=300, neighbours_per_slice=40)
+    assert [(*r[:2], *r[3:]) for r in whole] == [(*r[:2], *r[3:]) for r in cut.orderBy("user_id", "rank").collect()]
+    # Each task passes on at most ten movies a user.
+    one = M.best_unseen(pd.DataFrame({"user_id": [(1 << 60) + 1], "movie_id": [0], "rating": [1.0], "mean": [3.0]}),
+                        pd.DataFrame({"similar": [0] * 60, "candidate": range(60, 0, -1), "score": [0.5] * 60}), 10)
+    assert one["candidate"].tolist() == list(range(1, 11)) and set(one["predicted"]) == {4.0} and set(one["user_id"]) == {(1 << 60) + 1}
