@@ -16,24 +16,32 @@ def influence(edges: DataFrame, nodes: DataFrame, follow: float = 0.85, toleranc
 
     A node passes on its influence in equal parts to its entries, one without entries to all
     nodes.  What all nodes get alike only scales the result, so the rounds leave it out and the
-    sum is set to 1 at the end.  They end when ``check_every`` of them change no value by more than
-    ``tolerance`` of itself.  Parts are added up before the shuffle, so a hub doesn't fill one task.
+    sum is set to 1 at the end.  They end when one changes no value by more than ``tolerance`` of
+    itself.  Parts are added up before the shuffle, so a hub doesn't fill one task.
+
+    Rounds go further in the direction of the last two (Chebyshev's semi-iteration), which halves their number
+    where most links are listed both ways.  Where long one-way circles make that slower, plain rounds, which
+    shrink the error by ``follow`` at least, take over; this is judged every ``check_every`` rounds.
     """
     entries = stored(edges.groupBy("src").agg(F.count("*").alias("entries")), "entry-counts")
     shares = stored(edges.groupBy("src", "dst").agg(F.count("*").alias("times")).join(entries, "src").select(
         "src", "dst", (follow * F.col("times") / F.col("entries")).alias("share")), "influence-shares")
-    base = stored(nodes.select("node_id").distinct().withColumn("weight", F.lit(1.0)), "nodes")
     # Starting from the sum that all nodes together will have saves most of the rounds.
-    ranks = checked = base.withColumn("weight", F.col("weight") / (1 - follow))
+    start = F.lit(1 / (1 - follow))
+    ranks = stored(nodes.select("node_id").distinct().select("node_id", start.alias("weight"), start.alias("before")), "influence")
+    further, plain, checked = 1.0, False, float("inf")
     for step in range(1, max_rounds + 1):
-        passed = ranks.join(shares, ranks["node_id"] == shares["src"]).select(F.col("dst").alias("node_id"), F.col("weight") * F.col("share"))
-        ranks = stored(base.union(passed).groupBy("node_id").agg(F.sum("weight").alias("weight")), "influence")
+        passed = ranks.join(shares, ranks["node_id"] == shares["src"]).groupBy(F.col("dst").alias("node_id")).agg(F.sum(F.col("weight") * F.col("share")).alias("passed"))
+        found = 1 + F.coalesce("passed", F.lit(0.0))
+        ranks = stored(ranks.join(passed, "node_id", "left").select(
+            "node_id", F.greatest(F.lit(1.0), F.col("before") + further * (found - F.col("before"))).alias("weight"),
+            F.col("weight").alias("before"), found.alias("found")), "influence")
+        change, total = ranks.agg(F.max(F.abs(F.col("found") - F.col("before")) / F.col("found")), F.sum("found")).first()
+        if change is None or change <= tolerance:
+            return ranks.select("node_id", (F.col("found") / F.lit(total)).alias("influence"))
         if step % check_every == 0:
-            before = checked.withColumnRenamed("weight", "before")
-            change, total = ranks.join(before, "node_id").agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("weight")), F.sum("weight")).first()
-            if change is None or change <= tolerance:
-                return ranks.select("node_id", (F.col("weight") / F.lit(total)).alias("influence"))
-            checked = ranks
+            plain, checked = plain or change > follow ** check_every * checked, change
+        further = 1.0 if plain else 1 / (1 - follow ** 2 * (further / 4 if step > 1 else 1 / 2))
     raise RuntimeError("influence did not converge")
 
 

@@ -93,3 +93,13 @@ def test_pairs_within_of_odd_graphs(spark):
     e, n = _small(spark, [(1, 2), (1, 2), (2, 3), (3, 4), (4, 4)], nodes=[5])
     assert [tuple(r) for r in M.pairs_within(e, n).collect()] == [(1, 3.0), (2, 5.0), (3, 6.0)]
     assert M.pairs_within(e.limit(0), n).count() == M.pairs_within(e.limit(0), n.limit(0)).count() == 0
+
+
+def test_influence_needs_few_rounds_where_links_go_both_ways(spark):
+    # Made-up graph: two hubs with 30 and 5 neighbours, joined by a chain; plain rounds take 40 or more.
+    pairs = [(0, i) for i in range(1, 31)] + [(30, 31), (31, 32), (32, 40)] + [(40, i) for i in range(41, 46)]
+    e, n = _small(spark, pairs + [(v, u) for u, v in pairs])
+    got = dict(M.influence(e, n, max_rounds=28).collect())
+    entries = {u: sum(u in p for p in pairs) for u in got}
+    for v, x in got.items():
+        assert x == pytest.approx(0.15 / len(got) + 0.85 * sum(got[a if b == v else b] / entries[a if b == v else b] for a, b in pairs if v in (a, b)), rel=2e-4)
