@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.passing import blocks_of, keep_links, pass_on
@@ -105,28 +105,70 @@ def core_numbers(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -
     raise RuntimeError("core numbers did not converge")
 
 
-def pairs_within(edges: DataFrame, nodes: DataFrame, log_registers: int = 13) -> DataFrame:
+def _spread(links: DataFrame, nodes: DataFrame, words: list[str], measures: list[Column]) -> list[Row]:
+    """``measures`` of ``nodes`` after each round in which their bits spread along ``links`` (node, end), until none is new to a node.
+
+    The bits are in the columns ``words``.  Links stay where they are, only bits that were new in the last round
+    travel, and they are merged before the shuffle.  The last round changes nothing.
+    """
+    listed = links.groupBy("node").agg(blocks_of(F.count("*")).alias("blocks"))
+    new = [f"new_{w}" for w in words]
+    grew = F.greatest(*(F.col(n) != 0 for n in new))
+    nodes = stored(nodes.join(listed, "node", "left").na.fill(0, ["blocks"]).select("*", *(F.col(w).alias(n) for w, n in zip(words, new))), "spread-bits")
+    others = [c for c in nodes.columns if c not in {*words, *new}]
+    kept, found = keep_links(links, "node", F.col("end"), nodes), []
+    while True:
+        values = nodes.filter(grew).withColumn("value", F.struct(*new))
+        passed = pass_on(values, kept, "node").groupBy(F.col("end").alias("node")).agg(*(F.bit_or(F.col("value")[n]).alias(f"passed_{n}") for n in new))
+        came = [F.coalesce(f"passed_{n}", F.lit(0).cast("long")) for n in new]
+        nodes = stored(nodes.drop(*new).join(passed.hint("shuffle_hash"), "node", "left").select(
+            *others, *(F.col(w).bitwiseOR(c).alias(w) for w, c in zip(words, came)),
+            *(c.bitwiseAND(F.bitwise_not(w)).alias(n) for w, n, c in zip(words, new, came))), "spread-bits")
+        *measured, growing = nodes.agg(*measures, F.count_if(grew)).first()
+        found.append(measured)
+        if not growing:
+            kept.unpersist()
+            return found
+
+
+def pairs_within(edges: DataFrame, nodes: DataFrame, words: int = 8) -> DataFrame:
     """(distance, pairs_within): about how many ordered pairs of nodes have a chain of at most that many edges.
 
-    Every node keeps a distinct-count sketch of the nodes it reaches.  In each round it takes in those of the nodes
-    it lists, until none grows (Boldi, Rosa and Vigna, 2011).  Only sketches that grew are passed on, and they are
-    merged before the shuffle.  A sketch has at most 2^log_registers bytes; its standard error is 1.04 / 2^(log_registers / 2),
-    1.15 % for 13, and much less for a few hundred nodes.
+    Every node keeps a sketch of the nodes it reaches (Flajolet and Martin, 1985), and takes in those of the nodes it lists, round
+    by round.  A sketch has 2 * ``words`` bitmaps, in which every node sets one bit, each half as likely as the one before.
+    Sketches of nodes that reach much the same are off in the same way, so their sum would be no better than one of
+    them.  Hence the nodes that 64 * ``words`` of the nodes reach are also counted exactly, and the sum is corrected by
+    what the sketches of these are off (a difference estimator).  Its standard error is 6 % / ``words`` * sqrt(1 + v^2), where v is
+    the standard deviation of the numbers of nodes reached, divided by their mean.  If there are no more nodes than that, the result is exact.
     """
+    def side(node: str, sketch: bool) -> Column:
+        return F.struct(F.col(node).alias("node_id"), F.lit(sketch).alias("sketch"))
+
+    spark, columns = edges.sparkSession, [f"w{i}" for i in range(words)]
+    every = stored(nodes.select("node_id").dropna().distinct(), "nodes")
+    counted = every.orderBy(F.xxhash64("node_id", F.lit("counted")), "node_id").limit(64 * words).collect()
+    share = every.count() / max(len(counted), 1)
+    places = spark.createDataFrame([(r["node_id"], i) for i, r in enumerate(counted)], "node_id long, place int")
+    # Half of the nodes set the first bit of a bitmap, a quarter the second, and so on.
+    chance = (F.pmod(F.xxhash64("node_id", F.lit("bit")), F.lit(1 << 48)) + 1) / F.lit(float(1 << 48))
+    bit = F.pmod(F.xxhash64("node_id", F.lit("bitmap")), F.lit(2 * words)) * 32 + F.least(F.floor(-F.log2(chance)), F.lit(31))
+    # Each node stands here twice: sketches travel against the links, marks of the counted nodes along them.
+    starts = every.join(F.broadcast(places), "node_id", "left").select(F.col("place").isNotNull().alias("counted"), F.inline(F.array(
+        F.struct(side("node_id", True).alias("node"), bit.cast("int").alias("at")), F.struct(side("node_id", False).alias("node"), F.col("place").alias("at"))))).select(
+        "node", "counted", *(F.expr(f"if(at div 64 = {i}, shiftleft(1L, at % 64), 0L)").alias(w) for i, w in enumerate(columns)))
     links = stored(edges.filter("src <> dst").select("src", "dst").distinct(), "distinct-edges")
-    size = F.hll_sketch_estimate("reached").alias("size")
-    balls = grown = stored(nodes.groupBy("node_id").agg(F.hll_sketch_agg("node_id", log_registers).alias("reached")).select("*", size), "reached")
+    both_ways = links.select(F.inline(F.array(
+        F.struct(side("dst", True).alias("node"), side("src", True).alias("end")), F.struct(side("src", False).alias("node"), side("dst", False).alias("end")))))
+    ones = sum((F.bit_count(w) for w in columns), F.lit(0))
+    # With as many ones a bitmap, a sketch has seen about so many nodes.
+    size = F.when(F.col("node.sketch"), F.floor(0.794 * 2 * words * F.pow(F.lit(2.0), ones / (2 * words))))
+    measures = [F.sum(size), F.sum(F.when(F.col("counted"), size)), F.sum(F.when(~F.col("node.sketch"), ones))]
     totals: list[float] = []
-    while True:
-        passed = links.join(grown, links["dst"] == grown["node_id"]).groupBy("src").agg(F.hll_union_agg("reached").alias("passed"))
-        merged = F.when(F.col("passed").isNull(), F.col("reached")).otherwise(F.hll_union("reached", "passed"))
-        balls = stored(balls.join(passed, balls["node_id"] == passed["src"], "left").select(
-            "node_id", merged.alias("reached"), F.col("size").alias("before")).select("*", size), "reached")
-        grown = balls.filter("size > before")
-        total, growing = balls.agg(F.sum(F.col("size") - 1), F.count_if(F.col("size") > F.col("before"))).first()
-        if not growing:
-            return edges.sparkSession.createDataFrame(list(enumerate(totals, 1)), "distance int, pairs_within double")
-        totals.append(max([float(total), *totals[-1:]]))
+    for sketched, of_counted, reached in _spread(both_ways, starts, columns, measures)[:-1]:
+        total = sketched + share * (reached - len(counted) - of_counted)
+        # One hop is one link, so the first number is known.
+        totals.append(max(float(total), totals[-1]) if totals else float(links.count()))
+    return spark.createDataFrame(list(enumerate(totals, 1)), "distance int, pairs_within double")
 
 
 def shortest_chain(edges: DataFrame, heads: DataFrame, start: int, target: int, max_depth: int = 10) -> DataFrame:

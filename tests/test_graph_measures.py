@@ -1,9 +1,11 @@
 import itertools
+from pathlib import Path
 
 import pytest
 
 from corvid.operators import graph_measures as M
 from corvid.plans import graph_jobs as J
+from corvid.session import checkpoint_root
 
 
 def _graph(spark, data_dir):
@@ -95,6 +97,20 @@ def test_pairs_within_of_odd_graphs(spark):
     assert M.pairs_within(e.limit(0), n).count() == M.pairs_within(e.limit(0), n.limit(0)).count() == 0
 
 
+def test_pairs_within_writes_little_for_each_node(spark):
+    # Made-up graph: a ring of 1,500 nodes, each also linked to one or two far ones, and one that a third of them lists.
+    n = 1500
+    links = [(i, (i + 1) % n) for i in range(n)] + [(i, i * i * 7 % n) for i in range(n)] + [(i, 5) for i in range(0, n, 3)]
+    e, nodes = _small(spark, links)
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = written()
+    got = [r["pairs_within"] for r in M.pairs_within(e, nodes).orderBy("distance").collect()]
+    assert written() - before < 1000 * n * len(got) / 4
+    true = _pairs_by_distance(links, range(n))
+    assert len(got) <= len(true) and got == pytest.approx(true[:len(got)], rel=0.05) and got[-1] == pytest.approx(true[-1], rel=0.05)
+
+
 def test_influence_needs_few_rounds_where_links_go_both_ways(spark):
     # Made-up graph: two hubs with 30 and 5 neighbours, joined by a chain; plain rounds take 40 or more.
     pairs = [(0, i) for i in range(1, 31)] + [(30, 31), (31, 32), (32, 40)] + [(40, i) for i in range(41, 46)]
