append_gpus: parse the requests once, not four times

Symptom: append_gpus uses much more CPU per GB than inserting rows needs.
Evidence: four stages each parsed all request bodies again, and they took most of the time: the first row of each id, the comparison with the table, the duplicates and the rows with missing fields. The stored GPUs were joined twice, for the new table and for the rejects.
Fix: append_rows stores the rows to insert, and stores them again with their error after one join with the table. The new table and the rejects are read from there. append_racks uses the same code.
Effect: at 1 GB of input CPU 771 -> 441 s, shuffle 0.55 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.32 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 136 -> 84 MB; at 6 GB of input CPU 3751 -> 1100 s, shuffle 3.39 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.93 GB, longest task 64 -> 49 s, peak JVM execution memory of a task 419 -> 302 MB; with hot keys, at 1 GB of input CPU 918 -> 409 s, shuffle 0.55 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 136 -> 84 MB.

@@ -212,13 +212,14 @@ def append_rows(table: DataFrame, batch: DataFrame, columns: list[str], not_null
     has_nulls = F.lit(False)
     for c in not_null:
         has_nulls = has_nulls | F.col(c).isNull()
-    checked = batch.withColumn("_null", has_nulls)
+    # The rows are stored, since they are read several times and may have to be parsed from raw text; once they are
+    # compared with the table, both the new table and the rejects take them from there.
+    checked = stored(batch.withColumn("_null", has_nulls), "append-batch")
     insertable = _first_per_key(checked.filter(~F.col("_null")), "id")
-    stored = table.select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"))
-    marked = insertable.join(stored, insertable.id == stored._sid, "left")
-    marked = marked.withColumn(
+    known = table.select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"))
+    marked = stored(insertable.join(known, insertable.id == known._sid, "left").withColumn(
         "error", F.when(F.col("_stored").isNotNull() | F.col("_dup"), F.lit("duplicate_id"))
-    )
+    ), "append-marked")
     accepted = marked.filter(F.col("error").isNull()).select(*columns)
     rejects = marked.filter(F.col("error").isNotNull()).select("seq", "id", "error").unionByName(
         checked.filter(F.col("_null")).select("seq", "id", F.lit("null_field").alias("error"))

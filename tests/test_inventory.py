@@ -154,6 +154,21 @@ def test_appended_racks_keep_ids_unique(spark):
     assert sorted((r["seq"], r["error"]) for r in rejects.collect()) == [(1, "null_field"), (4, "duplicate_id"), (5, "duplicate_id"), (6, "null_field")]
 
 
+def test_appended_rows_are_computed_once(spark):
+    # Made-up batch: its ids need computing, and the stored table holds one of them and a row without id.
+    racks = spark.createDataFrame([("CELLAR", 7.5, T), (None, 1.0, T)], RACK_SCHEMA)
+    batch = spark.createDataFrame([(1, "attic", 1.0, T), (2, "Attic", 2.0, T), (3, "cellar", 3.0, T), (4, None, 4.0, T), (5, "", 5.0, T)],
+                                  "seq long, id string, produced float, currentHour long").withColumn("id", F.upper("id"))
+    columns = ["id", "produced", "currentHour"]
+    table, rejects = I.append_rows(racks, batch, columns, columns)
+    assert not any("upper(" in df._jdf.queryExecution().optimizedPlan().toString() for df in (table, rejects))
+    assert same_bag(rows(table), [("CELLAR", 7.5, T), (None, 1.0, T), ("ATTIC", 1.0, T), ("", 5.0, T)])
+    assert same_bag(rows(rejects), [(2, "ATTIC", "duplicate_id"), (3, "CELLAR", "duplicate_id"), (4, None, "null_field")])
+    # A batch without rows leaves the table as it is.
+    table, rejects = I.append_rows(racks, batch.filter("seq < 0"), columns, columns)
+    assert table.count() == 2 and rejects.isEmpty()
+
+
 def test_patches_and_refreshes_touch_only_what_they_name(spark):
     racks = spark.createDataFrame([("cellar", 7.5, T), ("attic", 1.0, T), ("porch", 2.0, T)], RACK_SCHEMA)
     # Out of order: the latest patch of a field wins, a patch without values changes nothing.
