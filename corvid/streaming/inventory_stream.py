@@ -143,7 +143,9 @@ class InventoryStore:
             if lowest is not None and lowest <= commit.max_seq:
                 seen = self._read("log").filter((F.col("batch_id") <= commit.batch_id) & (F.col("seq") >= lowest))
                 requests = requests.join(seen.select("seq"), "seq", "left_anti")
-        setups, installs = parse_rack_requests(requests), parse_gpu_requests(requests)
+        # Parsed once and stored: valid and invalid requests go separate ways below, and dealing them out by range reads them twice.
+        setups = stored(parse_rack_requests(requests).select("seq", "id", "produced", "now", "error"), "parsed-setups")
+        installs = stored(parse_gpu_requests(requests).select("seq", "rackId", "produced", "installedAt", "now", "error"), "parsed-installs")
         invalid = invalid_outcomes(setups, SETUP).unionByName(invalid_outcomes(installs, INSTALL)).select("seq", "endpoint", "error")
         parsed = request_events(setups, installs).unionByName(invalid, allowMissingColumns=True)
         (parsed.select("*", self._bucket("key", buckets)).repartitionByRange("bucket", "seq").sortWithinPartitions("bucket", "seq")

@@ -6,10 +6,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from corvid.operators.apply_requests import request_events
 from corvid.plans import inventory_jobs as IJ
 from corvid.plans import stream_jobs as SJ
 from corvid.schemas import REQUESTS
 from corvid.sources.tables import read_table
+from corvid.streaming import inventory_stream
 from corvid.streaming import rating_streams as RS
 from corvid.streaming.inventory_stream import InventoryStore, request_stream, start_inventory_stream
 from tests.helpers import rows, same_bag
@@ -106,6 +108,23 @@ def test_inventory_stream_touches_only_the_racks_of_a_batch(spark, scratch):
     assert store.gpus().count() == store.gpus().select("id").distinct().count() == 6
 
 
+def test_inventory_stream_parses_a_batch_once(spark, scratch, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(inventory_stream, "request_events", lambda *requests: parsed.extend(requests) or request_events(*requests))
+    racks = spark.createDataFrame([("north", 2.0, 0)], "id string, produced float, currentHour long")
+    gpus = spark.createDataFrame([], "id string, rackId string, produced float, installedAt long")
+    store = InventoryStore(spark, os.path.join(scratch, "state"), racks, gpus)
+    # Made-up requests: one delivered twice, damaged and missing bodies, and an endpoint that isn't known.
+    at = datetime(2024, 5, 1)
+    odd = [(4, at, "/api/racks", "{"), (5, at, "/api/setup", None), (6, at, "/api/setup", ""), (7, at, "/api/racks", "[1]"), (8, at, "/api/other", "{}")]
+    store.apply_batch(spark.createDataFrame([_request(1, "north"), _request(1, "north"), _request(2, "east", "/api/setup"), _request(3, "west"), *odd], REQUESTS), 0)
+    assert len(parsed) == 2 and not any("parseJson" in df._jdf.queryExecution().optimizedPlan().toString() for df in parsed)
+    assert same_bag(rows(store.outcomes()), [
+        (1, "/api/racks", None, "north", "north-gpu-0"), (2, "/api/setup", None, "east", None), (3, "/api/racks", "unknown_rack", "west", None),
+        (4, "/api/racks", "invalid_json", None, None), (5, "/api/setup", "invalid_json", None, None),
+        (6, "/api/setup", "invalid_json", None, None), (7, "/api/racks", "invalid_json", None, None)])
+
+
 def test_inventory_stream_job(spark, sf001):
     got = SJ.inventory_stream(spark, sf001)
     want = IJ.apply_log(spark, sf001).outcomes.select("seq", "endpoint", "error", "rack_id", "gpu_id")
